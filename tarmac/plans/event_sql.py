@@ -171,3 +171,10 @@ def utc_text_sql(col: str) -> str:
         f"CASE WHEN microsecond({col}) % 1000000 = 0 THEN '' ELSE "
         f"'.' || rtrim(lpad(CAST(microsecond({col}) % 1000000 AS VARCHAR), 6, '0'), '0') END END"
     )
+
+
+def over_raw(chain: str, raw_select: str) -> str:
+    """``chain`` with its raw rows taken from ``raw_select`` instead of ``booking_events``."""
+    original = "raw AS (\n  SELECT * FROM booking_events\n)"
+    assert original in chain
+    return chain.replace(original, f"raw AS (\n{raw_select}\n)")
