@@ -83,7 +83,7 @@ def upsert(target: DataFrame | None, updates: DataFrame, keys: Sequence[str]) ->
     if target is None:
         return updates
     update_keys = updates.select(*keys)
-    kept = target.join(update_keys, on=keys, how="left_anti")
+    kept = target.join(update_keys, on=keys, how="left_anti").select(*target.columns)
     return kept.unionByName(updates.select(*target.columns))
 
 

@@ -20,7 +20,7 @@ Writers are single: one job at a time per table.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -81,9 +81,13 @@ class SnapshotTable:
     path: str
     base: str | None = None
     schema: T.StructType | None = None
+    # Committed numbers as last listed or written; tables have a single writer.
+    _numbers: list[int] | None = field(default=None, repr=False, compare=False)
 
     def snapshots(self) -> list[int]:
-        return committed_numbers(self.spark, self.path)
+        if self._numbers is None:
+            self._numbers = committed_numbers(self.spark, self.path)
+        return list(self._numbers)
 
     def exists(self) -> bool:
         return bool(self.snapshots()) or self._read_base() is not None
@@ -91,19 +95,30 @@ class SnapshotTable:
     def _read_base(self) -> DataFrame | None:
         return _read_parquet(self.spark, self.base, self.schema) if self.base else None
 
-    def read(self) -> DataFrame | None:
-        """The latest committed snapshot, else the base dataset, else ``None``."""
-        found = self.snapshots()
+    def read(self, at_most: int | None = None) -> DataFrame | None:
+        """The latest committed snapshot (numbered ``at_most`` or lower, if given).
+
+        Without snapshots the base dataset is read, else ``None`` is returned.
+        """
+        found = [n for n in self.snapshots() if at_most is None or n <= at_most]
         if found:
             return _read_parquet(self.spark, f"{self.path}/data/{found[-1]}", self.schema)
         return self._read_base()
 
-    def write(self, df: DataFrame) -> int:
-        """Write ``df`` as the next snapshot and return its number."""
+    def write(self, df: DataFrame, number: int | None = None) -> int:
+        """Write ``df`` as snapshot ``number`` (default: the next one); return the number.
+
+        Writing a number that is already committed is skipped, which makes a
+        replayed write (same number, same content) a no-op.
+        """
         found = self.snapshots()
-        number = (found[-1] + 1) if found else 1
+        if number is None:
+            number = (found[-1] + 1) if found else 1
+        elif number in found:
+            return number
         df.write.mode("overwrite").parquet(f"{self.path}/data/{number}")
         mark_committed(self.spark, self.path, number)
+        self._numbers = sorted(set(found) | {number})
         return number
 
 
@@ -120,9 +135,12 @@ class AppendTable:
     path: str
     base: str | None = None
     schema: T.StructType | None = None
+    _numbers: list[int] | None = field(default=None, repr=False, compare=False)
 
     def appends(self) -> list[int]:
-        return committed_numbers(self.spark, self.path)
+        if self._numbers is None:
+            self._numbers = committed_numbers(self.spark, self.path)
+        return list(self._numbers)
 
     def read_appends(self, numbers: list[int]) -> DataFrame | None:
         """Rows of the given committed appends, without the base."""
@@ -153,6 +171,7 @@ class AppendTable:
         """Write (or rewrite) append ``number``; rewriting replaces it."""
         df.write.mode("overwrite").parquet(f"{self.path}/data/{number}")
         mark_committed(self.spark, self.path, number)
+        self._numbers = sorted(set(self.appends()) | {number})
 
     def next_number(self) -> int:
         found = self.appends()
