@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tarmac.plans import bookings, event_sql
 from tarmac.plans.refine import clean_events, raw_events
+from tarmac.sources.store import materialize
 
 # Business time at which ``booking_state_as_of`` reconstructs bookings by default.
 DEFAULT_AS_OF = datetime(2026, 7, 1, tzinfo=timezone.utc)
@@ -174,8 +175,8 @@ def late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     newer events per block; the counts are summed over the levels. Rows grow as
     n log(number of clocks), never as pairs.
     """
-    clean = clean_events(spark, tables_dir).select(
-        "event_id", "booking_id", "event_timestamp", "_ingested_at"
+    clean = materialize(
+        clean_events(spark, tables_dir).select("event_id", "booking_id", "event_timestamp", "_ingested_at")
     )
     # Arrival clocks are ingest batch times: one per batch, few next to events,
     # so ranking them in a single window partition is cheap.

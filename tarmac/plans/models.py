@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tarmac.plans import bookings
 from tarmac.plans.refine import clean_events
+from tarmac.sources.store import materialize
 
 # A robust z-score beyond this marks an anomalous amount.
 ANOMALY_Z = 3.5
@@ -118,7 +119,7 @@ def score_cancellations(features: DataFrame) -> DataFrame:
 
 def cancellation_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability that each active booking still to depart gets cancelled."""
-    return score_cancellations(booking_features(clean_events(spark, tables_dir)))
+    return score_cancellations(materialize(booking_features(clean_events(spark, tables_dir))))
 
 
 def flag_amount_anomalies(features: DataFrame, z_limit: float = ANOMALY_Z) -> DataFrame:
@@ -161,4 +162,4 @@ def flag_amount_anomalies(features: DataFrame, z_limit: float = ANOMALY_Z) -> Da
 
 def amount_anomaly_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current booking amounts scored against a learned model of normal prices."""
-    return flag_amount_anomalies(booking_features(clean_events(spark, tables_dir)))
+    return flag_amount_anomalies(materialize(booking_features(clean_events(spark, tables_dir))))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.rules import all_pass, rule_flags
 from tarmac.plans import bookings, event_sql
 from tarmac.plans.tables import MartTables
+from tarmac.sources.store import materialize
 
 
 def raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,6 +104,8 @@ def reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     raw = valid + invalid; valid = clean + removed_duplicates;
     invalid = quarantine + collapsed_invalid; current = fact + dropped.
+    Clean events and the current state are materialized once and shared by the
+    counts built on them.
     """
     raw = raw_events(spark, tables_dir)
     normalized = bookings.normalize_events(raw)
@@ -111,8 +114,8 @@ def reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("raw_rows"),
         F.count_if(all_pass(rules)).alias("valid_rows"),
     )
-    clean = bookings.clean_events(raw)
-    state = bookings.current_state(clean)
+    clean = materialize(bookings.clean_events(raw))
+    state = materialize(bookings.current_state(clean))
     quarantine = bookings.quarantine_events(raw)
     state_counts = state.agg(
         F.count(F.lit(1)).alias("current_bookings"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tarmac.operators.checks import Check, enforce, run_checks
 from tarmac.plans import bookings, event_sql
 from tarmac.plans.refine import current_booking_state
+from tarmac.sources.store import materialize
 
 
 def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,11 +123,13 @@ def validate_star_tables(
 def validate_computed_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 14-check report on the star freshly computed from raw events.
 
-    The report lists every check with its violations; pass it to
+    The state feeding all three tables is materialized once, so the 14 check
+    branches read it instead of each deriving it from raw events. The report
+    lists every check with its violations; pass it to
     ``tarmac.operators.checks.enforce`` (or call ``validate_star_tables``) to
     raise ``DataQualityError`` naming the first failed check in suite order.
     """
-    state = current_booking_state(spark, tables_dir)
+    state = materialize(current_booking_state(spark, tables_dir))
     return star_report(
         bookings.dim_date(state), bookings.dim_flight(state), bookings.fact_booking(state)
     )

@@ -22,6 +22,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -176,3 +177,20 @@ class AppendTable:
     def next_number(self) -> int:
         found = self.appends()
         return (found[-1] + 1) if found else 1
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and read it back, cutting its lineage.
+
+    Used where one intermediate feeds many branches of a plan (each branch would
+    otherwise recompute it, because column pruning keeps the branches' plans from
+    sharing an exchange). The rows are checkpointed to the session's checkpoint
+    folder, which every executor can reach, so losing an executor later does not
+    recompute the lineage. Without a checkpoint folder the rows are persisted
+    to executor memory and disk instead.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    cached.count()
+    return cached
