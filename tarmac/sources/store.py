@@ -25,6 +25,7 @@ from dataclasses import dataclass, field
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 def committed_numbers(spark: SparkSession, table_path: str) -> list[int]:
@@ -194,3 +195,109 @@ def materialize(df: DataFrame) -> DataFrame:
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     cached.count()
     return cached
+
+
+BUCKET = "bucket"
+# Marks the one empty row written into each rewritten bucket, so a bucket whose
+# keys were all deleted is still replaced by the overwrite.
+PLACEHOLDER = "_bucket_placeholder"
+
+
+def key_bucket(keys: list[str], buckets: int) -> F.Column:
+    """The bucket of a key: a 64-bit hash of the key columns modulo ``buckets``."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+@dataclass
+class BucketedTable:
+    """A keyed table spread over hash buckets of its key (``<table>/data/bucket=<b>/``).
+
+    An upsert reads and rewrites only the buckets its updates touch, so its cost
+    follows the size of the change, not of the table; Spark's dynamic partition
+    overwrite stages the new bucket files and swaps them in when the write job
+    commits, so a failed job leaves every bucket as it was. A key's rows always
+    live in one bucket, hence replacing a bucket replaces whole keys.
+
+    Before its first write the table reads its ``base`` dataset (if any); the
+    first write lays the whole base out into buckets.
+    """
+
+    spark: SparkSession
+    path: str
+    keys: list[str]
+    buckets: int = 64
+    base: str | None = None
+    schema: T.StructType | None = None
+
+    @property
+    def data(self) -> str:
+        return f"{self.path.rstrip('/')}/data"
+
+    def _stored(self) -> DataFrame | None:
+        return _read_parquet(self.spark, self.data, None)
+
+    def exists(self) -> bool:
+        return self._stored() is not None or (
+            self.base is not None and _read_parquet(self.spark, self.base, self.schema) is not None
+        )
+
+    def read(self) -> DataFrame | None:
+        stored = self._stored()
+        if stored is not None:
+            columns = [c for c in stored.columns if c not in (BUCKET, PLACEHOLDER)]
+            return stored.filter(F.col(PLACEHOLDER).isNull()).select(*columns)
+        return _read_parquet(self.spark, self.base, self.schema) if self.base else None
+
+    def _write(self, rows: DataFrame, buckets: DataFrame, touched_only: bool) -> None:
+        real = rows.withColumn(PLACEHOLDER, F.lit(None).cast("boolean"))
+        empty = buckets.select(
+            *[
+                (F.col(BUCKET) if c == BUCKET else F.lit(None).cast(real.schema[c].dataType)).alias(c)
+                for c in real.columns
+                if c != PLACEHOLDER
+            ],
+            F.lit(True).alias(PLACEHOLDER),
+        )
+        # One writer task per bucket keeps each rewritten bucket in one file.
+        laid_out = real.unionByName(empty).repartition(F.col(BUCKET))
+        writer = laid_out.write.mode("overwrite").partitionBy(BUCKET)
+        if touched_only:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.data)
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Remove every stored row whose key is in ``keys``, then add ``rows``.
+
+        ``rows`` must only hold keys listed in ``keys``. With ``rows`` equal to
+        the updates and ``keys`` their keys this is an upsert; a key listed
+        without rows is deleted. The touched bucket numbers (at most
+        ``buckets`` small integers) are collected to prune the read.
+        """
+        keys = keys.select(*self.keys).withColumn(BUCKET, key_bucket(self.keys, self.buckets))
+        rows = rows.withColumn(BUCKET, key_bucket(self.keys, self.buckets))
+        stored = self._stored()
+        touched = [r[0] for r in keys.select(BUCKET).distinct().collect()]
+        if stored is None:
+            base = self.read()
+            current = base.withColumn(BUCKET, key_bucket(self.keys, self.buckets)) if base is not None else None
+            buckets = self.spark.range(self.buckets).select(F.col("id").cast("int").alias(BUCKET))
+            touched_only = False
+        else:
+            current = self.read_buckets(stored, touched)
+            buckets = self.spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int")
+            touched_only = True
+        if current is None:
+            merged = rows
+        else:
+            kept = current.join(keys.drop(BUCKET), on=self.keys, how="left_anti").select(*current.columns)
+            merged = kept.unionByName(rows.select(*current.columns))
+        self._write(merged, buckets, touched_only)
+
+    def read_buckets(self, stored: DataFrame, touched: list[int]) -> DataFrame:
+        """Rows of the given buckets, read with partition pruning."""
+        rows = stored.filter(F.col(BUCKET).isin(touched) & F.col(PLACEHOLDER).isNull())
+        return rows.drop(PLACEHOLDER)
+
+    def upsert(self, updates: DataFrame) -> None:
+        """Replace stored rows whose key occurs in ``updates`` and add new keys."""
+        self.replace_keys(updates, updates)
