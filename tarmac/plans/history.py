@@ -172,8 +172,9 @@ def late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     (as in a Fenwick tree). Every event is placed in its block on each level
     (data rows) and asks the blocks covering its prefix (query rows). A running
     count over each (booking, level, block), ordered by business time, gives the
-    newer events per block; the counts are summed over the levels. Rows grow as
-    n log(number of clocks), never as pairs.
+    newer events per block (see ``_count_newer`` for how a hot block is split);
+    the counts are summed over the levels. Rows grow as n log(number of clocks),
+    never as pairs.
     """
     clean = materialize(
         clean_events(spark, tables_dir).select("event_id", "booking_id", "event_timestamp", "_ingested_at")
@@ -224,19 +225,7 @@ def late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
         "event_id",
         F.lit(0).alias("is_data"),
     )
-    # Within a block, newer business times come first; at equal times the query
-    # sorts before the data, so only strictly newer events are counted.
-    w = (
-        Window.partitionBy("booking_id", "level", "block")
-        .orderBy(F.col("event_timestamp").desc(), F.col("is_data").asc())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    answered = (
-        data_rows.unionByName(query_rows)
-        .withColumn("newer", F.sum("is_data").over(w))
-        .withColumn("first_newer_arrival", F.min(F.when(F.col("is_data") == 1, F.col("_ingested_at"))).over(w))
-        .filter(F.col("is_data") == 0)
-    )
+    answered = _count_newer(data_rows.unionByName(query_rows))
     per_event = answered.groupBy("event_id").agg(
         F.sum("newer").cast("bigint").alias("overtaken_by"),
         F.min("first_newer_arrival").alias("first_newer_arrival"),
@@ -256,6 +245,59 @@ def late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Each (booking, level, block) window is cut into this many business-time ranges.
+TIME_RANGES = 16
+
+
+def _count_newer(rows: DataFrame) -> DataFrame:
+    """For each query row, the data rows of its block with a newer business time.
+
+    A block of a hot booking can hold half of its events, so blocks are cut into
+    business-time ranges at approximate quantiles. Data rows in newer ranges are
+    counted from per-range totals (a prefix over at most ``TIME_RANGES`` rows per
+    block); rows in the query's own range come from a running window over that
+    range alone. Equal times always share a range, and the query sorts before
+    the data at equal times, so only strictly newer events count.
+    """
+    block = ["booking_id", "level", "block"]
+    micros = F.unix_micros("event_timestamp")
+    fractions = [i / TIME_RANGES for i in range(1, TIME_RANGES)]
+    cuts = rows.filter(F.col("is_data") == 1).groupBy(*block).agg(
+        F.percentile_approx(micros, fractions, 1000).alias("cuts")
+    )
+    ranged = rows.join(cuts, block, "left").withColumn(
+        "time_range",
+        F.size(F.filter(F.coalesce(F.col("cuts"), F.array().cast("array<bigint>")), lambda c: c <= micros)),
+    ).drop("cuts")
+    in_range = (
+        Window.partitionBy(*block, "time_range")
+        .orderBy(F.col("event_timestamp").desc(), F.col("is_data").asc())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    data_arrival = F.when(F.col("is_data") == 1, F.col("_ingested_at"))
+    counted = ranged.withColumn("newer_here", F.sum("is_data").over(in_range)).withColumn(
+        "first_here", F.min(data_arrival).over(in_range)
+    )
+    per_range = ranged.groupBy(*block, "time_range").agg(
+        F.sum("is_data").alias("range_rows"), F.min(data_arrival).alias("range_first")
+    )
+    above = Window.partitionBy(*block).orderBy(F.col("time_range").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    prefix = per_range.select(
+        *block,
+        "time_range",
+        F.coalesce(F.sum("range_rows").over(above), F.lit(0)).alias("newer_above"),
+        F.min("range_first").over(above).alias("first_above"),
+    )
+    queries = counted.filter(F.col("is_data") == 0).join(prefix, [*block, "time_range"], "left")
+    return queries.select(
+        "event_id",
+        (F.col("newer_here") + F.coalesce(F.col("newer_above"), F.lit(0))).alias("newer"),
+        F.least(F.col("first_here"), F.col("first_above")).alias("first_newer_arrival"),
+    )
+
+
 def conflicting_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event ids whose valid deliveries differ in at least one event field.
 
