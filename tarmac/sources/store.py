@@ -270,21 +270,26 @@ class BucketedTable:
 
         ``rows`` must only hold keys listed in ``keys``. With ``rows`` equal to
         the updates and ``keys`` their keys this is an upsert; a key listed
-        without rows is deleted. The touched bucket numbers (at most
-        ``buckets`` small integers) are collected to prune the read.
+        without rows is deleted. Only the buckets of ``keys`` are read (dynamic
+        partition pruning) and rewritten.
         """
         keys = keys.select(*self.keys).withColumn(BUCKET, key_bucket(self.keys, self.buckets))
         rows = rows.withColumn(BUCKET, key_bucket(self.keys, self.buckets))
         stored = self._stored()
-        touched = [r[0] for r in keys.select(BUCKET).distinct().collect()]
         if stored is None:
             base = self.read()
             current = base.withColumn(BUCKET, key_bucket(self.keys, self.buckets)) if base is not None else None
             buckets = self.spark.range(self.buckets).select(F.col("id").cast("int").alias(BUCKET))
             touched_only = False
         else:
-            current = self.read_buckets(stored, touched)
-            buckets = self.spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int")
+            # At most ``buckets`` small integers: safe to broadcast, and joining the
+            # partitioned table on them lets Spark prune the unread buckets.
+            buckets = F.broadcast(keys.select(BUCKET).distinct())
+            current = (
+                stored.filter(F.col(PLACEHOLDER).isNull())
+                .join(buckets, BUCKET, "left_semi")
+                .drop(PLACEHOLDER)
+            )
             touched_only = True
         if current is None:
             merged = rows
@@ -293,11 +298,6 @@ class BucketedTable:
             merged = kept.unionByName(rows.select(*current.columns))
         self._write(merged, buckets, touched_only)
 
-    def read_buckets(self, stored: DataFrame, touched: list[int]) -> DataFrame:
-        """Rows of the given buckets, read with partition pruning."""
-        rows = stored.filter(F.col(BUCKET).isin(touched) & F.col(PLACEHOLDER).isNull())
-        return rows.drop(PLACEHOLDER)
-
     def upsert(self, updates: DataFrame) -> None:
         """Replace stored rows whose key occurs in ``updates`` and add new keys."""
         self.replace_keys(updates, updates)
