@@ -245,25 +245,48 @@ def late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Each (booking, level, block) window is cut into this many business-time ranges.
-TIME_RANGES = 16
+# A (booking, level, block) window with more data rows than this is cut into
+# SPLIT_RANGES business-time ranges of about equal size.
+WINDOW_ROWS = 100_000
+SPLIT_RANGES = 64
 
 
 def _count_newer(rows: DataFrame) -> DataFrame:
     """For each query row, the data rows of its block with a newer business time.
 
-    A block of a hot booking can hold half of its events, so blocks are cut into
-    business-time ranges at approximate quantiles. Data rows in newer ranges are
-    counted from per-range totals (a prefix over at most ``TIME_RANGES`` rows per
-    block); rows in the query's own range come from a running window over that
-    range alone. Equal times always share a range, and the query sorts before
-    the data at equal times, so only strictly newer events count.
+    The count is a running window over the block in business-time order. A
+    block of a hot booking can hold half of its events, so any block with more
+    than ``WINDOW_ROWS`` data rows is cut into ``SPLIT_RANGES`` business-time
+    ranges at approximate quantiles: data rows in newer ranges are counted from per-range
+    totals (a prefix over a few rows per block), rows in the query's own range
+    from a running window over that range alone. Equal times always share a
+    range, and the query sorts before the data at equal times, so only strictly
+    newer events count. Block sizes are found with one count per block; when no
+    block is that large the ranges are skipped.
     """
     block = ["booking_id", "level", "block"]
     micros = F.unix_micros("event_timestamp")
-    fractions = [i / TIME_RANGES for i in range(1, TIME_RANGES)]
-    cuts = rows.filter(F.col("is_data") == 1).groupBy(*block).agg(
-        F.percentile_approx(micros, fractions, 1000).alias("cuts")
+    data = rows.filter(F.col("is_data") == 1)
+    sizes = data.groupBy(*block).agg(F.count(F.lit(1)).alias("n"))
+    big = sizes.filter(F.col("n") > WINDOW_ROWS)
+    if big.limit(1).count() == 0:
+        whole = (
+            Window.partitionBy(*block)
+            .orderBy(F.col("event_timestamp").desc(), F.col("is_data").asc())
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        )
+        arrival = F.when(F.col("is_data") == 1, F.col("_ingested_at"))
+        return (
+            rows.withColumn("newer", F.sum("is_data").over(whole))
+            .withColumn("first_newer_arrival", F.min(arrival).over(whole))
+            .filter(F.col("is_data") == 0)
+            .select("event_id", "newer", "first_newer_arrival")
+        )
+    fractions = [i / SPLIT_RANGES for i in range(1, SPLIT_RANGES)]
+    cuts = (
+        data.join(big, block, "left_semi")
+        .groupBy(*block)
+        .agg(F.percentile_approx(micros, fractions, 10 * SPLIT_RANGES).alias("cuts"))
     )
     ranged = rows.join(cuts, block, "left").withColumn(
         "time_range",

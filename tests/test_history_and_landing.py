@@ -30,6 +30,13 @@ def _brute_force_late(rows):
     return out
 
 
+def test_late_events_match_brute_force_with_split_windows(spark, tmp_path, monkeypatch):
+    from tarmac.plans import history
+
+    monkeypatch.setattr(history, "WINDOW_ROWS", 10)
+    test_late_events_match_brute_force(spark, tmp_path)
+
+
 def test_late_events_match_brute_force(spark, tmp_path):
     rnd = random.Random(7)
     start = ts("2026-01-01T00:00:00")
