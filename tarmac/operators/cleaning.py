@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tarmac.functions.fingerprint import row_fingerprint
 from tarmac.functions.rules import Rule, all_pass, failed_rule_names
@@ -58,20 +57,3 @@ def split_by_rules(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, Dat
 def with_fingerprint(df: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
     """Add a SHA-256 content fingerprint of ``columns`` (see ``row_fingerprint``)."""
     return df.withColumn(name, row_fingerprint(df, columns))
-
-
-def text_columns(df: DataFrame) -> list[str]:
-    """Names of the string columns of ``df`` in schema order."""
-    return [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
-
-
-def blank_count_columns(df: DataFrame) -> dict[str, F.Column]:
-    """Per column, an expression that is 1 for empty-or-spaces text, else 0."""
-    texts = set(text_columns(df))
-    out = {}
-    for c in df.columns:
-        if c in texts:
-            out[c] = F.when(F.length(F.trim(F.col(c))) == 0, 1).otherwise(0)
-        else:
-            out[c] = F.lit(0)
-    return out

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators.checks import DataQualityError, duplicated_key_values, orphan_key_values
+from tarmac.operators.checks import DataQualityError, orphan_key_values
 from tarmac.plans import bookings, event_sql
 from tarmac.plans.refine import current_booking_state
 from tarmac.plans.star_schema import star_checks_sql, star_report
