@@ -259,7 +259,7 @@ class BucketedTable:
             F.lit(True).alias(PLACEHOLDER),
         )
         # One writer task per bucket keeps each rewritten bucket in one file.
-        laid_out = real.unionByName(empty).repartition(F.col(BUCKET))
+        laid_out = real.unionByName(empty).repartition(self.buckets, F.col(BUCKET))
         writer = laid_out.write.mode("overwrite").partitionBy(BUCKET)
         if touched_only:
             writer = writer.option("partitionOverwriteMode", "dynamic")
