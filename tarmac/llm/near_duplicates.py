@@ -13,9 +13,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 from xxhash import xxh3_64_intdigest
 
 from tarmac.llm.common import compute_columns, stored, table
@@ -134,7 +134,7 @@ def similar_by_signature(pairs: DataFrame, signed: DataFrame, floor: float) -> D
                 agree = (sides[0] == sides[1]).reshape(batch.num_rows, -1).mean(axis=1)
                 yield batch.select([0, 1]).filter(pa.array(agree >= floor))
 
-    sized = pairs.join(left, "a").join(right, "b").filter("4 * least(na, nb) >= 2 * greatest(na, nb)")
+    sized = pairs.join(left, "a").join(right, "b").filter("2 * least(na, nb) >= greatest(na, nb)")
     return sized.select("a", "b", "sa", "sb").mapInArrow(run, "a long, b long")
 
 
@@ -163,13 +163,94 @@ def confirmed(pairs: DataFrame, docs: DataFrame, settings: NearDuplicateSettings
     return joined.mapInArrow(run, "a long, b long")
 
 
+def pairs_with_hubs(shared: DataFrame) -> DataFrame:
+    """Each document of ``band, doc_id, n`` with the hub of each of its bands.
+
+    The hub shares bands with the most documents: in a group of edited copies that is
+    the text they were copied from, or the copy nearest to it.
+    """
+    scores = shared.groupBy("doc_id").agg(F.sum("n").alias("score"))
+    scored = shared.join(scores, "doc_id")
+    hubs = scored.groupBy("band").agg(F.max(F.struct("score", (-F.col("doc_id")).alias("id"))).alias("hub"))
+    hub = -F.col("hub.id")
+    return scored.join(hubs, "band").filter(F.col("doc_id") != hub).select(
+        F.least("doc_id", hub).alias("a"), F.greatest("doc_id", hub).alias("b")
+    )
+
+
+def in_several_components(rows: DataFrame, key: str) -> DataFrame:
+    """Rows of those keys whose members belong to more than one component."""
+    several = rows.groupBy(key).agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    return rows.join(several.select(key), key, "left_semi")
+
+
+def exploded_shingles(docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """``doc_id, shingle`` with 32 bits of each shingle's hash."""
+
+    def build():
+        hasher = ShingleHasher(settings.words)
+        return lambda texts: [[np.unique(hasher(t) >> np.uint64(32)).astype(np.uint32).view(np.int32) for t in texts]]
+
+    fields = StructType([StructField("shingles", ArrayType(IntegerType()))])
+    each = compute_columns(docs.select("doc_id", "text"), "text", fields, build)
+    return each.select("doc_id", F.explode("shingles").alias("shingle"))
+
+
+def pairs_across(placed: DataFrame, docs: DataFrame, firsts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """Pairs from different components that can still be similar enough.
+
+    Sets of ``x`` and ``y`` shingles with similarity ``p`` have at least
+    ``p (x + y) / (1 + p)`` in common. What no other document has is not among them,
+    which first rules out copies that were edited too much to link with any other.
+    For the rest, put each set in order of rarity: two sets with that much in common
+    share one of their rarest ``x - p (x + y) / (1 + p) + 1`` shingles, so only
+    documents that do are paired. ``y`` is at least the smallest set in a band of ``x``.
+    """
+    p = settings.similar_percent
+
+    def texts_of(rows: DataFrame) -> DataFrame:
+        return docs.join(rows.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+
+    open_bands = stored(in_several_components(placed, "band"), "near-duplicates-open")
+    counted = exploded_shingles(texts_of(open_bands), settings).groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
+    own = counted.filter("n = 1").groupBy("doc_id").agg(F.count("*").alias("n_own"))
+    sized = open_bands.join(firsts.select("doc_id", "n_shingles"), "doc_id").join(own, "doc_id", "left")
+    least = sized.groupBy("band").agg(F.min("n_shingles").alias("least"))
+    needed = F.ceil(p * (F.col("n_shingles") + F.greatest("least", F.col("n_shingles") * p / 100)) / (100 + p) - 1e-6)
+    able = sized.join(least, "band").withColumn("needed", needed).filter(
+        F.col("n_shingles") - F.coalesce("n_own", F.lit(0)) >= F.col("needed")
+    )
+    rest = stored(in_several_components(able, "band"), "near-duplicates-apart")
+
+    prefixes = rest.groupBy("doc_id").agg(
+        F.first("component").alias("component"),
+        F.first("n_shingles").alias("n_shingles"),
+        F.max(F.col("n_shingles") - F.col("needed") + 1).alias("prefix"),
+    )
+    shingles = stored(exploded_shingles(texts_of(rest), settings), "near-duplicates-shingles")
+    frequencies = shingles.groupBy("shingle").agg(F.count("*").alias("n"))
+    rarest = Window.partitionBy("doc_id").orderBy("n", "shingle")
+    ranked = shingles.join(frequencies, "shingle").withColumn("rank", F.row_number().over(rarest))
+    keys = ranked.join(prefixes, "doc_id").filter("rank <= prefix and n > 1").select(
+        "shingle", "doc_id", "component", "n_shingles", "rank"
+    )
+    met = stored(in_several_components(keys, "shingle"), "near-duplicates-rare")
+    x, y = met.alias("x"), met.alias("y")
+    apart = (F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.component") != F.col("y.component"))
+    common = p * (F.col("x.n_shingles") + F.col("y.n_shingles")) / (100 + p) - 1e-6
+    early = F.greatest(F.col("x.rank") - F.col("x.n_shingles"), F.col("y.rank") - F.col("y.n_shingles")) <= 1 - common
+    return x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & apart & early).select(
+        F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")
+    )
+
+
 def near_duplicate_classes(docs: DataFrame, settings: NearDuplicateSettings | None = None) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every document.
 
     ``component_id`` is the smallest ``doc_id`` that links reach; ``kept`` marks
     that document. Documents with equal sets form one class first, and only its
     smallest id goes on. Each band then proposes links between its members and its
-    smallest id, which joins large groups of copies with one link per copy; only
+    most central one, which joins large groups of copies with one link per copy; only
     members that stay apart afterwards are paired with one another. Null and empty
     texts have no shingles and stand alone. Rows of one ``doc_id`` count as equal
     documents if their texts agree.
@@ -183,25 +264,17 @@ def near_duplicate_classes(docs: DataFrame, settings: NearDuplicateSettings | No
         "near-duplicates-classes",
     )
     members = firsts.select("doc_id", F.explode("bands").alias("band"))
-    hubs = members.groupBy("band").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).filter("n > 1")
-    shared = stored(members.join(hubs.select("band", "hub"), "band"), "near-duplicates-bands")
+    groups = members.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
+    shared = stored(members.join(groups, "band"), "near-duplicates-bands")
 
     def links(pairs: DataFrame) -> DataFrame:
         likely = similar_by_signature(pairs.distinct(), firsts, s.estimate_floor)
         return stored(confirmed(likely, docs, s), "near-duplicates-links")
 
-    near_hub = links(shared.filter("doc_id <> hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")))
-    joined = connected_components(near_hub)
-    placed = shared.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "band", "hub", "doc_id", F.coalesce("component", "doc_id").alias("component")
-    )
-    apart = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    rest = stored(placed.join(apart.select("band"), "band", "left_semi").filter("doc_id <> hub"), "near-duplicates-apart")
-    x, y = rest.alias("x"), rest.alias("y")
-    across = x.join(
-        y, (F.col("x.band") == F.col("y.band")) & (F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.component") != F.col("y.component"))
-    ).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
-    components = connected_components(near_hub.union(links(across)))
+    central = links(pairs_with_hubs(shared))
+    joined = connected_components(central).withColumnRenamed("node", "doc_id")
+    placed = shared.join(joined, "doc_id", "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    components = connected_components(central.union(links(pairs_across(placed, docs, firsts, s))))
 
     to_first = filled.join(classes, ["set_digest", "n_shingles"]).select("doc_id", "first_id").distinct()
     found = (
