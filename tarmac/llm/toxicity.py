@@ -63,7 +63,7 @@ def telling(rows: list[tuple], labels: list[int], size: int, screen: float) -> n
     counts = np.zeros((2, size))
     for (i, _), y in zip(rows, labels, strict=True):
         counts[y, i] += 1
-    totals = np.bincount(labels, minlength=2)[:, None] + 1.0
+    totals = np.bincount(np.array(labels, np.int64), minlength=2)[:, None] + 1.0
     shares = counts / totals
     pooled = (counts.sum(0) + 1) / totals.sum()
     error = np.sqrt(pooled * (1 - np.minimum(pooled, 0.999)) * (1 / totals).sum())

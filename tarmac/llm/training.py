@@ -43,4 +43,5 @@ def fit_in_one_task(sample: DataFrame, fit: Callable[[list[str], list[int]], obj
         yield pa.RecordBatch.from_arrays([pa.array([cloudpickle.dumps(model)], pa.binary())], names=["model"])
 
     one = sample.select("doc_id", "text", "label").repartition(1)
-    return cloudpickle.loads(one.mapInArrow(run, "model binary").first()["model"])
+    fitted = one.mapInArrow(run, "model binary").first()
+    return cloudpickle.loads(fitted["model"]) if fitted else fit([], [])
