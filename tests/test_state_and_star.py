@@ -20,19 +20,19 @@ def test_create_update_cancel_gives_cancelled(spark):
     state = _state(
         spark,
         {"event_id": "e1"},
-        {"event_id": "e2", "event_type": "BOOKING_UPDATED", "event_timestamp": ts("2026-08-02T10:00:00")},
-        {"event_id": "e3", "event_type": "BOOKING_CANCELLED", "event_timestamp": ts("2026-08-03T10:00:00")},
-        {"event_id": "e4", "booking_id": "BKG-002"},
+        {"event_id": "e2", "event_type": "BOOKING_UPDATED", "event_timestamp": ts("2026-12-02T10:00:00")},
+        {"event_id": "e3", "event_type": "BOOKING_CANCELLED", "event_timestamp": ts("2026-12-03T10:00:00")},
+        {"event_id": "e4", "booking_id": "M3HD8"},
     )
     status = {r.booking_id: (r.event_id, r.booking_status) for r in state.collect()}
-    assert status == {"BKG-001": ("e3", "CANCELLED"), "BKG-002": ("e4", "ACTIVE")}
+    assert status == {"K7QX2": ("e3", "CANCELLED"), "M3HD8": ("e4", "ACTIVE")}
 
 
 def test_late_event_does_not_displace_a_newer_one(spark):
     state = _state(
         spark,
-        {"event_id": "e5", "event_timestamp": ts("2026-08-02T10:00:00")},
-        {"event_id": "e9", "event_timestamp": ts("2026-08-02T09:30:00"), "_ingested_at": ts("2026-08-04T00:00:00")},
+        {"event_id": "e5", "event_timestamp": ts("2026-12-02T10:00:00")},
+        {"event_id": "e9", "event_timestamp": ts("2026-12-02T09:30:00"), "_ingested_at": ts("2026-12-04T00:00:00")},
     )
     assert state.first().event_id == "e5"
 
@@ -41,7 +41,7 @@ def test_update_after_cancellation_reactivates(spark):
     state = _state(
         spark,
         {"event_id": "e1", "event_type": "BOOKING_CANCELLED"},
-        {"event_id": "e2", "event_type": "BOOKING_UPDATED", "event_timestamp": ts("2026-08-05T00:00:00")},
+        {"event_id": "e2", "event_type": "BOOKING_UPDATED", "event_timestamp": ts("2026-12-05T00:00:00")},
     )
     assert state.first().booking_status == "ACTIVE"
 
@@ -74,8 +74,8 @@ def test_flight_dimension_keys_and_routes(spark):
         {"event_id": "e3", "booking_id": "B3", "flight_number": None},
     )
     rows = {(r.flight_number, r.route): r.flight_key for r in bookings.dim_flight(state).collect()}
-    assert rows[("AL100", "AMS-LHR")] == hashlib.sha256(b"AL100||AMS||LHR").hexdigest()
-    assert (None, "AMS-LHR") in rows and rows[(None, "AMS-LHR")] == hashlib.sha256(b"AMS||LHR").hexdigest()
+    assert rows[("ZR41", "OSL-VIE")] == hashlib.sha256(b"ZR41||OSL||VIE").hexdigest()
+    assert (None, "OSL-VIE") in rows and rows[(None, "OSL-VIE")] == hashlib.sha256(b"OSL||VIE").hexdigest()
     assert len(rows) == 3
 
 
@@ -87,8 +87,8 @@ def test_fact_keeps_cancelled_and_drops_null_flight(spark):
         {"event_id": "e3", "booking_id": "B3", "flight_number": None},
     )
     fact = {r.booking_id: r for r in bookings.fact_booking(state).collect()}
-    assert set(fact) == {"BKG-001", "B2"}
-    assert fact["BKG-001"].booking_status == "CANCELLED"
+    assert set(fact) == {"K7QX2", "B2"}
+    assert fact["K7QX2"].booking_status == "CANCELLED"
     joined = bookings.fact_from_dimensions(state, bookings.dim_date(state), bookings.dim_flight(state))
     assert sorted(joined.collect()) == sorted(bookings.fact_booking(state).collect())
 
