@@ -266,15 +266,20 @@ def near_duplicate_classes(docs: DataFrame, settings: NearDuplicateSettings | No
     members = firsts.select("doc_id", F.explode("bands").alias("band"))
     groups = members.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
     shared = stored(members.join(groups, "band"), "near-duplicates-bands")
+    # Texts move several times from here on; most documents share no band and stay out of it.
+    texts = stored(
+        docs.select("doc_id", "text").join(shared.select("doc_id").distinct(), "doc_id", "left_semi"),
+        "near-duplicates-texts",
+    )
 
     def links(pairs: DataFrame) -> DataFrame:
         likely = similar_by_signature(pairs.distinct(), firsts, s.estimate_floor)
-        return stored(confirmed(likely, docs, s), "near-duplicates-links")
+        return stored(confirmed(likely, texts, s), "near-duplicates-links")
 
     central = links(pairs_with_hubs(shared))
     joined = connected_components(central).withColumnRenamed("node", "doc_id")
     placed = shared.join(joined, "doc_id", "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    components = connected_components(central.union(links(pairs_across(placed, docs, firsts, s))))
+    components = connected_components(central.union(links(pairs_across(placed, texts, firsts, s))))
 
     to_first = filled.join(classes, ["set_digest", "n_shingles"]).select("doc_id", "first_id").distinct()
     found = (
