@@ -153,13 +153,13 @@ class AppendTable:
             reader = reader.schema(self.schema)
         return reader.parquet(*[f"{self.path}/data/{n}" for n in numbers])
 
-    def read(self) -> DataFrame | None:
-        """The base dataset and every committed append."""
+    def read(self, at_most: int | None = None) -> DataFrame | None:
+        """The base dataset and every committed append (numbered ``at_most`` or lower, if given)."""
         parts = []
         base = _read_parquet(self.spark, self.base, self.schema) if self.base else None
         if base is not None:
             parts.append(base)
-        appended = self.read_appends(self.appends())
+        appended = self.read_appends([n for n in self.appends() if at_most is None or n <= at_most])
         if appended is not None:
             parts.append(appended)
         if not parts:
@@ -215,7 +215,8 @@ class BucketedTable:
     An upsert reads and rewrites only the buckets its updates touch, so its cost
     follows the size of the change, not of the table; Spark's dynamic partition
     overwrite stages the new bucket files and swaps them in when the write job
-    commits, so a failed job leaves every bucket as it was. A key's rows always
+    commits. A job that fails earlier leaves every bucket as it was; a crash during
+    the swap itself can lose a bucket. A key's rows always
     live in one bucket, hence replacing a bucket replaces whole keys.
 
     Before its first write the table reads its ``base`` dataset (if any); the
