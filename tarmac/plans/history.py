@@ -3,9 +3,8 @@
 Per-booking questions are answered with aggregates (``max``/``min`` of structs,
 conditional counts), which Spark pre-aggregates before the shuffle; a booking
 that holds a large share of all events is reduced on the map side instead of
-being sorted whole in one task. Where a second pass needs a per-booking value,
-the events are joined to a one-row-per-booking table, which adaptive execution
-splits when one booking dominates a partition.
+being sorted whole in one task. Questions about arrival order first reduce the
+events to one row per booking and ingest batch.
 """
 
 from __future__ import annotations
@@ -111,48 +110,41 @@ def amount_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_arrival_winners(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bookings whose current state comes from an event that was not their last arrival."""
     clean = clean_events(spark, tables_dir)
-    summary = clean.groupBy("booking_id").agg(
-        F.max(_state_key()).alias("winner"),
-        F.max("_ingested_at").alias("last_ingested_at"),
+    per_clock = clean.groupBy("booking_id", "_ingested_at").agg(
+        F.count(F.lit(1)).alias("arrivals"), F.max(_state_key()).alias("best")
     )
-    late_won = summary.filter(F.col("winner._ingested_at") < F.col("last_ingested_at")).select(
+    winner = F.max("best").over(Window.partitionBy("booking_id"))
+    later = per_clock.withColumn("winner", winner).filter(F.col("_ingested_at") > F.col("winner._ingested_at"))
+    return later.groupBy("booking_id", "winner").agg(
+        F.max("_ingested_at").alias("last_ingested_at"),
+        F.sum("arrivals").cast("bigint").alias("later_arrivals"),
+    ).select(
         "booking_id",
         F.col("winner.event_id").alias("current_event_id"),
         F.col("winner._ingested_at").alias("winner_ingested_at"),
         "last_ingested_at",
-    )
-    arrivals = clean.select("booking_id", "_ingested_at")
-    counted = (
-        arrivals.join(late_won.select("booking_id", "winner_ingested_at"), "booking_id")
-        .filter(F.col("_ingested_at") > F.col("winner_ingested_at"))
-        .groupBy("booking_id")
-        .agg(F.count(F.lit(1)).alias("later_arrivals"))
-    )
-    return late_won.join(counted, "booking_id").select(
-        "booking_id", "current_event_id", "winner_ingested_at", "last_ingested_at", "later_arrivals"
+        "later_arrivals",
     )
 
 
 def event_time_ties(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bookings whose winner was chosen among several events at the latest business time.
 
-    Pass 1 finds each booking's latest business time; pass 2 keeps the events at
-    that time and counts them per arrival clock, so whether the latest arrival
-    alone decides is read from the count of its clock.
+    Events are counted per booking, business time and arrival clock, then rolled up
+    twice; the count of the latest clock tells whether arrival alone decides.
     """
-    clean = clean_events(spark, tables_dir).select(
-        "booking_id", "event_id", "event_timestamp", "_ingested_at"
-    )
-    latest = clean.groupBy("booking_id").agg(F.max("event_timestamp").alias("top_ts"))
-    top = clean.join(latest, "booking_id").filter(F.col("event_timestamp") == F.col("top_ts"))
-    per_clock = top.groupBy("booking_id", "_ingested_at").agg(
+    clean = clean_events(spark, tables_dir)
+    per_clock = clean.groupBy("booking_id", "event_timestamp", "_ingested_at").agg(
         F.count(F.lit(1)).alias("events"), F.max("event_id").alias("best_id")
     )
-    per_booking = per_clock.groupBy("booking_id").agg(
+    per_time = per_clock.groupBy("booking_id", "event_timestamp").agg(
         F.sum("events").cast("bigint").alias("tied_events"),
         F.max(F.struct("_ingested_at", "events", "best_id")).alias("latest_clock"),
     )
-    return per_booking.filter(F.col("tied_events") >= 2).select(
+    top = per_time.groupBy("booking_id").agg(
+        F.max(F.struct("event_timestamp", "tied_events", "latest_clock")).alias("top")
+    )
+    return top.select("booking_id", "top.tied_events", "top.latest_clock").filter("tied_events >= 2").select(
         "booking_id",
         "tied_events",
         F.when(F.col("latest_clock.events") == 1, F.lit("ingested_at"))
@@ -162,6 +154,23 @@ def event_time_ties(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _with_newest_before(clean: DataFrame) -> DataFrame:
+    """Bookings and arrival clocks at which an event was late, with the newest earlier event.
+
+    ``newest_before`` is the latest business time among the booking's events of all
+    earlier clocks; an event of the clock is late exactly when it is older than that.
+    """
+    per_clock = clean.groupBy("booking_id", "_ingested_at").agg(
+        F.min("event_timestamp").alias("oldest"), F.max("event_timestamp").alias("newest")
+    )
+    earlier = Window.partitionBy("booking_id").orderBy("_ingested_at").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        per_clock.withColumn("newest_before", F.max("newest").over(earlier))
+        .filter("oldest < newest_before")
+        .select("booking_id", "_ingested_at", "newest_before")
+    )
+
+
 def late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean events that arrived after a newer event of the same booking had arrived.
 
@@ -169,12 +178,12 @@ def late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``f.arrival < e.arrival``; ``overtaken_by`` counts them. This is a 2-D
     dominance count, computed without pairing events: arrival clocks are ranked,
     and the ranks below e's are covered by at most one dyadic block per level
-    (as in a Fenwick tree). Every event is placed in its block on each level
-    (data rows) and asks the blocks covering its prefix (query rows). A running
-    count over each (booking, level, block), ordered by business time, gives the
-    newer events per block (see ``_count_newer`` for how a hot block is split);
-    the counts are summed over the levels. Rows grow as n log(number of clocks),
-    never as pairs.
+    (as in a Fenwick tree). Events of bookings with a late event are placed in
+    their block on each level (data rows); each late event asks the blocks covering
+    its prefix (query rows). A running count over each (booking, level, block),
+    ordered by business time, gives the newer events per block (see
+    ``_count_newer`` for how a hot block is split); the counts are summed over the
+    levels. Rows grow as n log(number of clocks), never as pairs.
     """
     clean = materialize(
         clean_events(spark, tables_dir).select("event_id", "booking_id", "event_timestamp", "_ingested_at")
@@ -187,7 +196,15 @@ def late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     top_rank = ranked_clocks.select(F.max("arrival_rank")).scalar()
     levels = F.when(top_rank > 0, F.floor(F.log2(top_rank)).cast("int") + 1).otherwise(F.lit(1))
-    events = clean.join(ranked_clocks, "_ingested_at").withColumn("levels", levels)
+    overtaken = materialize(_with_newest_before(clean))
+    late_bookings = overtaken.select("booking_id").distinct()
+    events = (
+        clean.join(late_bookings, "booking_id", "left_semi")
+        .join(overtaken, ["booking_id", "_ingested_at"], "left")
+        .withColumn("late", F.coalesce(F.col("event_timestamp") < F.col("newest_before"), F.lit(False)))
+        .join(ranked_clocks, "_ingested_at")
+        .withColumn("levels", levels)
+    )
 
     level_ids = F.sequence(F.lit(0), F.col("levels") - 1)
     r = F.col("arrival_rank")
@@ -202,7 +219,7 @@ def late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
                 lambda lv: F.struct(
                     lv.alias("level"),
                     F.call_function("shiftright", r, lv).alias("block"),
-                    (F.call_function("shiftright", r, lv) % 2 == 1).alias("asks"),
+                    (F.col("late") & (F.call_function("shiftright", r, lv) % 2 == 1)).alias("asks"),
                 ),
             )
         ).alias("e"),
@@ -230,8 +247,7 @@ def late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("newer").cast("bigint").alias("overtaken_by"),
         F.min("first_newer_arrival").alias("first_newer_arrival"),
     )
-    late = per_event.filter(F.col("overtaken_by") > 0)
-    return late.join(clean, "event_id").select(
+    return per_event.join(clean, "event_id").select(
         "event_id",
         "booking_id",
         "event_timestamp",
@@ -245,48 +261,32 @@ def late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# A (booking, level, block) window with more data rows than this is cut into
-# SPLIT_RANGES business-time ranges of about equal size.
-WINDOW_ROWS = 100_000
-SPLIT_RANGES = 64
+# Data rows that one business-time range of a (booking, level, block) window is to hold.
+WINDOW_ROWS = 1_000_000
 
 
 def _count_newer(rows: DataFrame) -> DataFrame:
     """For each query row, the data rows of its block with a newer business time.
 
-    The count is a running window over the block in business-time order. A
-    block of a hot booking can hold half of its events, so any block with more
-    than ``WINDOW_ROWS`` data rows is cut into ``SPLIT_RANGES`` business-time
-    ranges at approximate quantiles: data rows in newer ranges are counted from per-range
-    totals (a prefix over a few rows per block), rows in the query's own range
-    from a running window over that range alone. Equal times always share a
-    range, and the query sorts before the data at equal times, so only strictly
-    newer events count. Block sizes are found with one count per block; when no
-    block is that large the ranges are skipped.
+    The count is a running window over the block in business-time order. A block of
+    a hot booking can hold half of its events, so blocks above ``WINDOW_ROWS`` data
+    rows are cut into business-time ranges at approximate quantiles, as many as the
+    largest block needs to keep its ranges at that size. Data rows in newer ranges
+    are counted from per-range totals, rows in the query's own range from a running
+    window over that range alone. Equal times always share a range, and the query
+    sorts before the data at equal times, so only strictly newer events count.
     """
     block = ["booking_id", "level", "block"]
     micros = F.unix_micros("event_timestamp")
     data = rows.filter(F.col("is_data") == 1)
     sizes = data.groupBy(*block).agg(F.count(F.lit(1)).alias("n"))
-    big = sizes.filter(F.col("n") > WINDOW_ROWS)
-    if big.limit(1).count() == 0:
-        whole = (
-            Window.partitionBy(*block)
-            .orderBy(F.col("event_timestamp").desc(), F.col("is_data").asc())
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-        arrival = F.when(F.col("is_data") == 1, F.col("_ingested_at"))
-        return (
-            rows.withColumn("newer", F.sum("is_data").over(whole))
-            .withColumn("first_newer_arrival", F.min(arrival).over(whole))
-            .filter(F.col("is_data") == 0)
-            .select("event_id", "newer", "first_newer_arrival")
-        )
-    fractions = [i / SPLIT_RANGES for i in range(1, SPLIT_RANGES)]
+    largest = sizes.agg(F.max("n")).first()[0] or 0
+    ranges = largest // WINDOW_ROWS + 2
+    fractions = [i / ranges for i in range(1, ranges)]
     cuts = (
-        data.join(big, block, "left_semi")
+        data.join(sizes.filter(F.col("n") > WINDOW_ROWS), block, "left_semi")
         .groupBy(*block)
-        .agg(F.percentile_approx(micros, fractions, 10 * SPLIT_RANGES).alias("cuts"))
+        .agg(F.percentile_approx(micros, fractions, 10 * ranges).alias("cuts"))
     )
     ranged = rows.join(cuts, block, "left").withColumn(
         "time_range",

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -27,13 +27,9 @@ MAD_TO_SIGMA = 1.4826
 def booking_features(clean: DataFrame) -> DataFrame:
     """One row per fact-eligible booking: its current state plus history features.
 
-    ``lead_days`` is the time from the booking's first event to departure and
-    ``as_of`` the latest business time seen in the clean events.
+    ``lead_days`` is the time from the booking's first event to departure.
     """
-    typ = F.col("event_type")
     history = clean.groupBy("booking_id").agg(
-        F.count(F.lit(1)).alias("event_count"),
-        F.count_if(typ == bookings.UPDATED).alias("updated_count"),
         F.min("event_timestamp").alias("first_event_at"),
         F.max(
             F.struct(
@@ -42,11 +38,8 @@ def booking_features(clean: DataFrame) -> DataFrame:
             )
         ).alias("w"),
     )
-    as_of = clean.select(F.max("event_timestamp")).scalar()
     state = history.select(
         "booking_id",
-        "event_count",
-        "updated_count",
         "first_event_at",
         F.col("w.event_type").alias("event_type"),
         F.col("w.flight_number").alias("flight_number"),
@@ -62,50 +55,62 @@ def booking_features(clean: DataFrame) -> DataFrame:
     return state.select(
         "*",
         bookings.route().alias("route"),
-        (F.col("event_type") == bookings.CANCELLED).cast("double").alias("cancelled"),
         F.datediff("departure_date", F.to_date("first_event_at")).cast("double").alias("lead_days"),
-        F.log1p(F.col("amount").cast("double")).alias("log_amount"),
         F.log(F.col("passenger_count").cast("double")).alias("log_passengers"),
-        (F.col("departure_date") < F.to_date(F.lit(as_of))).alias("departed"),
     )
 
 
-def cancellation_model(train: DataFrame) -> Pipeline:
-    indexer = StringIndexer(inputCol="booking_channel", outputCol="channel_ix", handleInvalid="keep")
-    encoder = OneHotEncoder(inputCols=["channel_ix"], outputCols=["channel_vec"], handleInvalid="keep")
-    assembler = VectorAssembler(
-        inputCols=[
-            "channel_vec", "lead_days", "log_amount", "passenger_count", "event_count",
-            "updated_count", "route_rate",
-        ],
-        outputCol="features",
-        handleInvalid="keep",
+def first_known_features(clean: DataFrame) -> DataFrame:
+    """One row per fact-eligible booking: what its first event told, and its outcome so far.
+
+    Every feature stems from the booking's earliest event that is no cancellation, so
+    nothing that happened later can enter a score. Bookings known only by cancellations
+    have no such features and are left out; none of them is active. ``departed``
+    compares the current departure date with the latest business time of all events.
+    """
+    known = [
+        "event_type", "booking_channel", "departure_airport", "arrival_airport", "departure_date",
+        "passenger_count", "amount",
+    ]
+    order = [F.col(c) for c in bookings.STATE_ORDER]
+    ends = clean.groupBy("booking_id").agg(
+        F.min(F.when(F.col("event_type") != bookings.CANCELLED, F.struct(*order, *known))).alias("f"),
+        F.max(F.struct(*order, *known, "flight_number")).alias("w"),
+    )
+    as_of = clean.select(F.to_date(F.max("event_timestamp"))).scalar()
+    eligible = ends.filter(F.col("f").isNotNull() & F.col("w.flight_number").isNotNull())
+    return eligible.select(
+        "booking_id",
+        F.coalesce("f.booking_channel", F.lit("")).alias("first_channel"),
+        bookings.route("f.departure_airport", "f.arrival_airport").alias("first_route"),
+        F.datediff("f.departure_date", F.to_date("f.event_timestamp")).cast("double").alias("lead_days"),
+        F.log1p(F.col("f.amount").cast("double")).alias("log_amount"),
+        F.col("f.passenger_count").cast("double").alias("first_passengers"),
+        (F.col("w.event_type") == bookings.CANCELLED).cast("double").alias("cancelled"),
+        (F.col("w.departure_date") < as_of).alias("departed"),
+        F.col("w.departure_date").alias("departure_date"),
+        bookings.route("w.departure_airport", "w.arrival_airport").alias("route"),
+        F.col("w.booking_channel").alias("booking_channel"),
+        F.col("w.passenger_count").alias("passenger_count"),
+        F.col("w.amount").alias("amount"),
     )
-    lr = LogisticRegression(featuresCol="features", labelCol="cancelled", maxIter=50, regParam=0.01)
-    return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
-def with_route_rate(df: DataFrame, train: DataFrame, prior_weight: float = 20.0) -> DataFrame:
-    """Add the smoothed cancellation rate of each route, learned from ``train``."""
-    overall = train.select(F.avg("cancelled")).scalar()
-    per_route = train.groupBy("route").agg(
-        F.sum("cancelled").alias("c"), F.count(F.lit(1)).alias("n")
-    ).select(
-        "route",
-        ((F.col("c") + F.lit(prior_weight) * overall) / (F.col("n") + prior_weight)).alias("route_rate"),
-    )
-    return df.join(per_route, "route", "left").withColumn(
-        "route_rate", F.coalesce(F.col("route_rate"), overall)
+def cancellation_model(hashed_features: int = 4096) -> Pipeline:
+    """Logistic regression on hashed features, of one size however many channels there are."""
+    hasher = FeatureHasher(
+        inputCols=["first_channel", "first_route", "lead_days", "log_amount", "first_passengers"],
+        outputCol="features",
+        numFeatures=hashed_features,
     )
+    lr = LogisticRegression(featuresCol="features", labelCol="cancelled", maxIter=50, regParam=0.01)
+    return Pipeline(stages=[hasher, lr])
 
 
 def score_cancellations(features: DataFrame) -> DataFrame:
     """Train on departed bookings; score active bookings still to depart."""
-    past = features.filter(F.col("departed"))
-    train = with_route_rate(past, past)
-    model = cancellation_model(train).fit(train)
-    upcoming = features.filter(~F.col("departed") & (F.col("event_type") != bookings.CANCELLED))
-    scored = model.transform(with_route_rate(upcoming, past))
+    model = cancellation_model().fit(features.filter("departed"))
+    scored = model.transform(features.filter("not departed and cancelled = 0"))
     return scored.select(
         "booking_id",
         "departure_date",
@@ -119,7 +124,7 @@ def score_cancellations(features: DataFrame) -> DataFrame:
 
 def cancellation_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability that each active booking still to depart gets cancelled."""
-    return score_cancellations(materialize(booking_features(clean_events(spark, tables_dir))))
+    return score_cancellations(materialize(first_known_features(clean_events(spark, tables_dir))))
 
 
 def flag_amount_anomalies(features: DataFrame, z_limit: float = ANOMALY_Z) -> DataFrame:

@@ -10,10 +10,11 @@ import random
 from pyspark.sql import functions as F
 
 from tarmac.plans import bookings, estimates
-from tarmac.plans.models import flag_amount_anomalies, score_cancellations
+from tarmac.plans.models import first_known_features, flag_amount_anomalies, score_cancellations
 from tarmac.plans.refine import clean_events, raw_events
 from tarmac.plans.reports import computed_fact_rows
 from tests.conftest import data_root
+from tests.rows import raw_rows, ts
 
 
 def _sf01():
@@ -73,41 +74,51 @@ def test_heavy_booking_ids_are_exact(spark):
     assert got == {b: n for b, n in counts.items() if n >= 0.01 * total}
 
 
-def _synthetic_bookings(spark, n, seed):
-    """Booking features made up for the test: agents and short lead times cancel more."""
+def _bookings_with_outcomes(spark, n, seed):
+    """Clean events made up for the test: agents cancel more, and so do short lead times.
+
+    Two thirds depart before the last event and show their outcome; of the later ones
+    only the creation is known, and the true outcome is returned apart.
+    """
     rnd = random.Random(seed)
-    rows = []
+    rows, truth = [], {}
     for i in range(n):
-        channel = rnd.choice(["web", "app", "agent"])
-        lead = float(rnd.randint(1, 120))
-        risk = -2.5 + (2.5 if channel == "agent" else 0.0) + (1.5 if lead < 20 else 0.0)
-        cancelled = 1.0 if rnd.random() < 1 / (1 + math.exp(-risk)) else 0.0
-        rows.append(
-            (
-                f"B{i}", channel, lead, math.log1p(100.0), 1, 1, 0, f"R{i % 5}",
-                cancelled, i % 2 == 0,
-                "BOOKING_CANCELLED" if (cancelled and i % 2 == 0) else "BOOKING_UPDATED",
-                dt.date(2026, 9, 1),
-            )
-        )
-    schema = (
-        "booking_id string, booking_channel string, lead_days double, log_amount double, "
-        "passenger_count int, event_count long, updated_count long, route string, "
-        "cancelled double, departed boolean, event_type string, departure_date date"
-    )
-    df = spark.createDataFrame(rows, schema).withColumn("amount", F.lit(100).cast("decimal(10,2)"))
-    return df, {r[0]: r[8] for r in rows}
-
-
-def test_cancellation_model_ranks_held_out_bookings(spark):
-    features, truth = _synthetic_bookings(spark, 3000, 11)
-    scored = score_cancellations(features).collect()
-    pairs = [(r.cancel_probability, truth[r.booking_id]) for r in scored]
-    pos = [p for p, y in pairs if y == 1.0]
-    neg = [p for p, y in pairs if y == 0.0]
-    wins = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a in pos[:300] for b in neg[:300])
-    auc = wins / (len(pos[:300]) * len(neg[:300]))
-    assert auc > 0.75
+        channel, lead = rnd.choice(["web", "app", "agent"]), rnd.randint(20, 120)
+        risk = -2.5 + (3.0 if channel == "agent" else 0.0) + (1.5 if lead < 40 else 0.0)
+        cancelled = rnd.random() < 1 / (1 + math.exp(-risk))
+        later = i % 3 == 0
+        departs = dt.date(2026, 9, 1) + dt.timedelta(days=rnd.randint(1, 15) * (1 if later else -1))
+        created = dt.datetime.combine(departs, dt.time(9), dt.timezone.utc) - dt.timedelta(days=lead)
+        event = {"booking_id": f"B{i}", "booking_channel": channel, "departure_date": departs}
+        rows.append(event | {"event_id": f"c{i}", "event_timestamp": created})
+        if later:
+            truth[f"B{i}"] = cancelled
+        elif cancelled:
+            gone = {"event_id": f"x{i}", "event_timestamp": created + dt.timedelta(days=3)}
+            rows.append(event | gone | {"event_type": "BOOKING_CANCELLED"})
+    last = {"booking_id": "LAST", "event_id": "last", "event_timestamp": ts("2026-09-01T00:00:00")}
+    return raw_rows(spark, *rows, last), truth
+
+
+def test_cancellation_model_beats_the_base_rate_on_later_bookings(spark):
+    events, truth = _bookings_with_outcomes(spark, 3000, 11)
+    scores = {r.booking_id: r.cancel_probability for r in score_cancellations(first_known_features(events)).collect()}
+    assert set(scores) == set(truth) | {"LAST"}
+
+    def loss(guess):
+        return -sum(math.log(guess(b) if y else 1 - guess(b)) for b, y in truth.items()) / len(truth)
+
+    base = sum(truth.values()) / len(truth)
+    assert loss(scores.__getitem__) < 0.9 * loss(lambda _: base)
+
+
+def test_later_events_do_not_change_what_a_score_rests_on(spark):
+    created = {"event_id": "a", "event_timestamp": ts("2026-06-01T00:00:00")}
+    gone = {"event_id": "b", "event_timestamp": ts("2026-06-02T00:00:00"), "event_type": "BOOKING_CANCELLED", "amount": None}
+    inputs = ["first_channel", "first_route", "lead_days", "log_amount", "first_passengers"]
+    before = first_known_features(raw_rows(spark, created)).select(*inputs).collect()
+    assert first_known_features(raw_rows(spark, created, gone)).select(*inputs).collect() == before
+    assert first_known_features(raw_rows(spark, gone)).count() == 0
 
 
 def test_anomaly_flags_catch_injected_prices(spark):
