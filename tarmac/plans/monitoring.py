@@ -124,6 +124,28 @@ def arrival_lag_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def quarantine_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of each quarantined event: repaired, redundant, open or unidentified.
+
+    An event is repaired when a valid delivery of its id arrived later, redundant when one
+    was there already, and open while the clean events lack it.
+    """
+    raw = raw_events(spark, tables_dir)
+    clean = bookings.clean_events(raw).select(
+        "event_id", F.col("_ingested_at").alias("clean_at"), F.col("booking_id").alias("clean_booking_id")
+    )
+    resolution = (
+        F.when(~F.coalesce(F.length("event_id") > 0, F.lit(False)), "unidentified")
+        .when(F.col("clean_at").isNull(), "open")
+        .when(F.col("clean_at") > F.col("_ingested_at"), "repaired")
+        .otherwise("redundant")
+    )
+    return bookings.quarantine_events(raw).join(clean, "event_id", "left").select(
+        "quarantine_id", "event_id", "booking_id", "failed_rules", "_ingested_at",
+        resolution.alias("resolution"), "clean_booking_id",
+    )
+
+
 # Reference SQL (DuckDB) stating what each job returns; the tests compare with it.
 def _quarantine_sql() -> str:
     return QUARANTINE_EVENTS_SQL
@@ -195,3 +217,16 @@ QUARANTINE_REASONS_BY_DAY_SQL = (
     + ")\nSELECT _ingestion_date, rule_name, CAST(count(*) AS BIGINT) AS quarantine_rows\n"
     "FROM (SELECT _ingestion_date, unnest(failed_rules) AS rule_name FROM q) GROUP BY ALL\n"
 )
+
+QUARANTINE_BACKLOG_SQL = event_sql.with_chain(
+    event_sql.CLEAN,
+    f"""
+SELECT q.quarantine_id, q.event_id, q.booking_id, q.failed_rules, q._ingested_at,
+       CASE WHEN coalesce(q.event_id, '') = '' THEN 'unidentified'
+            WHEN c.event_id IS NULL THEN 'open'
+            WHEN c._ingested_at > q._ingested_at THEN 'repaired'
+            ELSE 'redundant' END AS resolution,
+       c.booking_id AS clean_booking_id
+FROM ({QUARANTINE_EVENTS_SQL}) q LEFT JOIN clean c ON q.event_id = c.event_id
+""",
+)

@@ -31,7 +31,7 @@ JOBS = {
     reports: [
         "route_performance", "route_performance_from_events", "route_performance_all_statuses",
         "cancellation_rate_by_route", "channel_mix_by_month", "top_routes_per_month",
-        "quarterly_revenue_by_airport",
+        "quarterly_revenue_by_airport", "load_factor_by_flight", "cancellation_rate_by_lead_time",
     ],
     quality: [
         "check_not_empty", "check_not_null", "check_unique", "check_non_negative",
@@ -46,6 +46,7 @@ JOBS = {
     monitoring: [
         "raw_null_profile", "exact_repeat_records", "hot_bookings_top_k",
         "ingest_volume_by_file", "quarantine_reasons_by_day", "arrival_lag_by_batch",
+        "quarantine_backlog",
     ],
     landing_jobs: ["typed_json_scan", "malformed_landing_lines", "pending_landing_files"],
     mart: [
