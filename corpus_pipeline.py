@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stored steps.
 
 Each stage takes ``(spark, docs, tables_dir)`` and returns the documents it keeps,
-with the columns of ``documents``; the last returns packed pieces. ``tables_dir``
-holds the other tables a stage may need, such as ``labels``.
+with the columns of ``documents``; mixing adds each one's training ``position``, and
+packing returns packed pieces in that order. ``tables_dir`` holds the other tables a
+stage may need, such as ``labels``.
 """
 
 from __future__ import annotations

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import stored, table
+from tarmac.llm.common import stored, table, without
 
 WORDS = r"[^\x20\x09-\x0D]+"
 
@@ -122,7 +122,8 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def in_training_order(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents the mix takes, each as often as it is taken, by training position."""
+    """The documents the mix takes, each as often as it is taken, by training ``position`` (0 to 1)."""
+    docs = without(docs, ["position"])
     sizes = stored(sized(docs), "mixing-sizes")
     plan = mix(sizes, weight_plan(sizes)).filter("repeats > 0").select(
         F.col("doc_id").alias("_doc"), "_start", "repeats", "source_size", "target", "slope"
@@ -134,5 +135,5 @@ def in_training_order(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
         docs.join(placed, docs.doc_id == F.col("_doc"))
         .repartitionByRange("_position", "_doc")
         .sortWithinPartitions("_position", "_doc")
-        .select(*[docs[c] for c in docs.columns])
+        .select(*[docs[c] for c in docs.columns], F.col("_position").alias("position"))
     )

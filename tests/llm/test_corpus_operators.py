@@ -107,6 +107,18 @@ def test_packing_keeps_every_token(spark, docs):
         assert at <= 2048
 
 
+def test_training_sequences_follow_the_mix(spark):
+    rows = [(i, prose(i, 30 + i % 90), f"s{i % 3}") for i in range(9000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.in_training_order(spark, frame, "").checkpoint()
+    packed = packing.training_sequences(spark, mixed.orderBy("doc_id"), "").toPandas().sort_values(["sequence_id", "offset"])
+    assert sorted(packed.position) == sorted(r.position for r in mixed.select("position").collect())
+    sequences = packed.groupby("sequence_id")
+    assert (sequences.length.sum() <= 2048).all() and packed.length.sum() / (2048 * len(sequences)) > 0.95
+    assert (packed.offset == sequences.length.cumsum() - packed.length).all()
+    assert sequences.position.mean().reset_index(drop=True).corr(sequences.ngroup().drop_duplicates().reset_index(drop=True)) > 0.95
+
+
 def test_token_counts_come_from_the_cache_once_known(spark, docs, tmp_path):
     path, cache = tokenizer_path("byte_bpe_50k.json"), str(tmp_path / "cache")
     encoder = Encoder(path)
