@@ -39,6 +39,7 @@ PATTERN = re.compile(
     r"|(?P<card>(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-]))"
     r"|(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]?\d{3,4}(?![\d-])|\+\d{8,14}\b)"
 )
+GROUP = re.compile("[A-Z0-9]+")
 # Every value above holds one of these, on its line or the next.
 ANCHOR = re.compile("[0-9@=:]|AKIA")
 
@@ -185,24 +186,65 @@ def pseudonym(kind: str, found: str, p: Permuter) -> str | None:
     return put_digits(found, digits[:kept] + str(new).zfill(len(local)))
 
 
+def shorter_spans(kind: str, text: str, start: int, end: int) -> tuple[list[tuple[int, int]], int]:
+    """Where else a card or IBAN may stand in a match that failed its check, likeliest first.
+
+    A match takes in short groups next to the value, such as a security code, an expiry
+    date or a currency. Spans run from group to group and may end behind the match if
+    what stands before the value filled it up. Also returns where to go on if none holds:
+    before the last group, unless the match is too short without it.
+    """
+    groups = [m.span() for m in GROUP.finditer(text, start, end)]
+    inside, least, most = len(groups), *((13, 19) if kind == "card" else (15, 34))
+    follows = re.compile("[ -]?([0-9]+)(?![A-Za-z0-9])" if kind == "card" else " ([A-Z0-9]{1,4})(?![A-Za-z0-9])")
+    while len(groups) < 2 * inside and (more := follows.match(text, groups[-1][1])):
+        groups.append(more.span(1))
+    spans = []
+    for i in range(inside):
+        if kind == "iban" and not re.match("[A-Z]{2}[0-9]{2}", text[slice(*groups[i])]):
+            continue
+        sizes = []
+        for a, b in groups[i:]:
+            sizes.append(b - a)
+            if sum(sizes) > most:
+                break
+            # Rows of small numbers are no cards.
+            if sum(sizes) >= least and (kind == "iban" or min(sizes) >= 3) and (groups[i][0], b) != (start, end):
+                usual = kind == "iban" or len(sizes) == 1 or set(sizes) == {4} or sizes in ([4, 6, 5], [4, 6, 4])
+                spans.append((not usual, -sum(sizes), groups[i][0], b))
+    rest = sum(b - a for a, b in groups[: inside - 1])
+    return [(a, b) for *_, a, b in sorted(spans)], groups[inside - 2][1] if rest >= least else end
+
+
 def replace_personal_data(text: str, p: Permuter) -> tuple[str, list[str]]:
     """The text with pseudonyms in place, and the kinds of values replaced, in order."""
     if not ANCHOR.search(text):
         return text, []
     kinds: list[str] = []
 
-    def change(match: re.Match) -> str:
-        new = pseudonym(match.lastgroup, match[0], p)
-        if new is None:
-            return match[0]
-        kinds.append(match.lastgroup)
-        return new
+    def changed(block: str) -> str:
+        out, done, at = [], 0, 0
+        while match := PATTERN.search(block, at):
+            kind, (start, at) = match.lastgroup, match.span()
+            new = pseudonym(kind, match[0], p)
+            if new is None and kind in ("card", "iban"):
+                spans, after = shorter_spans(kind, block, start, at)
+                for start, at in spans:
+                    if (new := pseudonym(kind, block[start:at], p)) is not None:
+                        break
+                else:
+                    at = after
+            if new is not None:
+                kinds.append(kind)
+                out += [block[done:start], new]
+                done = at
+        return "".join(out) + block[done:]
 
     lines = text.split("\n")
     anchored = [bool(ANCHOR.search(line)) for line in lines]
     near = [any(anchored[max(0, i - 1) : i + 2]) for i in range(len(lines))]
     blocks = ["\n".join(lines[i] for i, _ in rows) for _, rows in groupby(enumerate(near), itemgetter(1))]
-    return "\n".join(PATTERN.sub(change, b) if ANCHOR.search(b) else b for b in blocks), kinds
+    return "\n".join(changed(b) if ANCHOR.search(b) else b for b in blocks), kinds
 
 
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:

@@ -144,6 +144,32 @@ def test_pseudonyms_are_permutations_that_keep_their_format(spark, docs):
     assert {i: r.text for i, r in found.items()} == {r.doc_id: r.text for r in docs.collect()}
 
 
+@pytest.mark.parametrize(
+    ("text", "values", "kinds"),
+    [
+        # Published test numbers; what stands next to them is made up.
+        ("4111 1111 1111 1111 123", ["4111 1111 1111 1111"], ["card"]),
+        ("4111-1111-1111-1111 12/25", ["4111-1111-1111-1111"], ["card"]),
+        ("3782 822463 10005 1234", ["3782 822463 10005"], ["card"]),
+        ("123 4111 1111 1111 1111", ["4111 1111 1111 1111"], ["card"]),
+        ("12345 4111 1111 1111 1111", ["4111 1111 1111 1111"], ["card"]),
+        ("4111 1111 1111 1111 129.38.82.176", ["4111 1111 1111 1111", "129.38.82.176"], ["card", "ip"]),
+        ("4111 1111 1111 1112 129.38.82.176", ["129.38.82.176"], ["ip"]),
+        ("AT61 1904 3002 3457 3201 EUR", ["AT61 1904 3002 3457 3201"], ["iban"]),
+        ("AT61 1904 3002 3457 3201 BANK jo@example.org", ["AT61 1904 3002 3457 3201", "jo@example.org"], ["iban", "email"]),
+        ("AB12 AT61 1904 3002 3457 3201", ["AT61 1904 3002 3457 3201"], ["iban"]),
+        ("AT61 1904 3002 3457 3202 or 4111 1111 1111 1112", [], []),
+        ("12 15 18 20 33 41 55 60 71", [], []),
+    ],
+)
+def test_values_with_short_groups_beside_them_are_replaced(text, values, kinds):
+    p = pseudonyms.Permuter(b"test")
+    want = text
+    for value, kind in zip(values, kinds, strict=True):
+        want = want.replace(value, pseudonyms.pseudonym(kind, value, p))
+    assert pseudonyms.replace_personal_data(text, p) == (want, kinds)
+
+
 def test_fingerprints_recover_differences(spark, docs):
     found = by_id(fingerprints.fingerprint_versions(docs))
     rows = sorted(docs.collect(), key=lambda r: -r.doc_id)
