@@ -3,7 +3,7 @@
 Each pair of neighbouring words that also stands in a known notice votes for the
 place where that notice would begin. Votes for one place, or places a word or two
 apart where words were added or left out, make a span, which counts if it covers
-enough of the notice.
+enough of the notice and holds the words that name the license unbroken.
 """
 
 from __future__ import annotations
@@ -20,39 +20,43 @@ WORDS = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Phrases that count wherever their words stand in a row.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# Customary wordings of licence notices, lower case, without marks.
+# Customary wordings of licence notices, lower case, without marks. The words in brackets
+# tell a licence from its relatives and must stand in a row.
 NOTICES = {
-    "released under the mit license": "mit",
-    "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
-    "licensed under the apache license version 2 0": "apache-2.0",
-    "this work is licensed under the gnu general public license version 3": "gpl-3.0",
-    "this work is licensed under the gnu general public license version 2": "gpl-2.0",
-    "licensed under cc by 4 0": "cc-by-4.0",
-    "licensed under cc by sa 4 0": "cc-by-sa-4.0",
-    "licensed under cc by nc 4 0": "cc-by-nc-4.0",
-    "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
+    "released under the [mit license]": "mit",
+    "permission is hereby granted free of charge to any person obtaining a [copy of this software]": "mit",
+    "licensed under the [apache license version 2 0]": "apache-2.0",
+    "this work is licensed under the [gnu general public license version 3]": "gpl-3.0",
+    "this work is licensed under the [gnu general public license version 2]": "gpl-2.0",
+    "licensed under [cc by 4 0]": "cc-by-4.0",
+    "licensed under [cc by sa 4 0]": "cc-by-sa-4.0",
+    "licensed under [cc by nc 4 0]": "cc-by-nc-4.0",
+    "redistribution and use in [source and binary forms] with or without modification are permitted": "bsd",
 }
 
 
 def notice_pairs(spark: SparkSession) -> DataFrame:
-    """``pair, notice, label, exact, at, n_pairs``: every word pair of every known notice."""
+    """Every word pair of every known notice, with its place ``at`` and the places ``name`` of the telling pairs."""
     rows = []
     for exact, notices in ((True, PHRASES), (False, NOTICES)):
         for text, label in notices.items():
-            words = text.split()
+            words = text.replace("[", "").replace("]", "").split()
+            before, _, name = text.partition("]")[0].rpartition("[")
+            first = len(before.split())
+            names = list(range(first, first + len(name.split()) - 1))
             rows += [
-                {"pair": f"{a} {b}", "notice": text, "label": label, "exact": exact, "at": i, "n_pairs": len(words) - 1}
+                {"pair": f"{a} {b}", "notice": text, "label": label, "exact": exact, "at": i, "n_pairs": len(words) - 1, "name": names}
                 for i, (a, b) in enumerate(zip(words, words[1:], strict=False))
             ]
-    kinds = "array<struct<pair: string, notice: string, label: string, exact: boolean, at: int, n_pairs: int>>"
+    kinds = "array<struct<pair: string, notice: string, label: string, exact: boolean, at: int, n_pairs: int, name: array<int>>>"
     return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), kinds)))
 
 
 def scan_licenses(docs: DataFrame, coverage: float = 0.8) -> DataFrame:
     """One row per document: words, exact phrases with their places, labels and a score.
 
-    A notice counts if at least ``coverage`` of its word pairs stand in one span, and
-    of notices that overlap, only those with the best coverage give labels. ``score`` is
+    A notice counts if at least ``coverage`` of its word pairs stand in one span, with the
+    words that name the license in a row among them, and of notices that overlap, only those with the best coverage give labels. ``score`` is
     the best coverage found (1 for an exact phrase, 0 for no license). A null text is an
     empty one. Only A-Z matter for case.
     """
@@ -76,8 +80,9 @@ def scan_licenses(docs: DataFrame, coverage: float = 0.8) -> DataFrame:
     votes = (
         hits.join(F.broadcast(known), ["hash", "pair"])
         .withColumn("diagonal", F.col("start") - F.col("at"))
-        .groupBy("row", "notice", "label", "exact", "n_pairs", "diagonal")
+        .groupBy("row", "notice", "label", "exact", "n_pairs", "name", "diagonal")
         .agg(F.collect_set("at").alias("ats"), F.min("start").alias("first"), F.max("start").alias("last"))
+        .withColumn("named", F.size(F.array_except("name", "ats")) == 0)
     )
     exact = votes.filter(F.col("exact") & (F.size("ats") == F.col("n_pairs")))
     places = exact.groupBy("row").agg(
@@ -94,9 +99,14 @@ def scan_licenses(docs: DataFrame, coverage: float = 0.8) -> DataFrame:
         .withColumn("_new", F.when(near, 0).otherwise(1))
         .withColumn("span", F.sum("_new").over(along.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("row", "notice", "label", "n_pairs", "span")
-        .agg(F.array_distinct(F.flatten(F.collect_list("ats"))).alias("ats"), F.min("first").alias("first"), F.max("last").alias("last"))
+        .agg(
+            F.array_distinct(F.flatten(F.collect_list("ats"))).alias("ats"),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.max("named").alias("named"),
+        )
         .withColumn("covered", F.size("ats") / F.col("n_pairs"))
-        .filter((F.col("covered") >= coverage) & (F.col("last") - F.col("first") < 2 * F.col("n_pairs")))
+        .filter(F.col("named") & (F.col("covered") >= coverage) & (F.col("last") - F.col("first") < 2 * F.col("n_pairs")))
     )
     earlier = Window.partitionBy("row").orderBy("first", "last", "notice")
     apart = F.col("first") > F.max("last").over(earlier.rowsBetween(Window.unboundedPreceding, -1))

@@ -204,6 +204,18 @@ def test_licenses(spark):
     assert found[4].labels == "" and found[5].labels == "cc-by-nc-4.0"
 
 
+def test_licenses_are_told_from_their_relatives(spark):
+    texts = {
+        "This work is licensed under the GNU Lesser General Public License, version 3.": "gpl-3.0",
+        "Licensed under CC BY-ND 4.0.": "cc-by-4.0",
+        "Licensed under CC BY-NC-SA 4.0.": "cc-by-nc-4.0",
+        "Licensed under CC BY-SA-NC 4.0.": "cc-by-sa-4.0",
+    }
+    found = by_id(licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    for i, wrong in enumerate(texts.values()):
+        assert wrong not in found[i].labels.split(",")
+
+
 def test_code_search_is_exact(spark):
     rng = np.random.default_rng(3)
     vectors = [(i, v) for i, v in enumerate(rng.normal(size=(300, 64)).tolist())]
