@@ -1,6 +1,7 @@
-"""License notices found by diagonal voting over word pairs.
+"""License tags, and notices and whole texts found by diagonal voting over groups of words.
 
-Each pair of neighbouring words that also stands in a known notice votes for the
+Each group of neighbouring words (a pair, for short notices) that also stands in a
+known notice or paragraph votes for the
 place where that notice would begin. Votes for one place, or places a word or two
 apart where words were added or left out, make a span, which counts if it covers
 enough of the notice and holds the words that name the license unbroken.
@@ -9,6 +10,8 @@ enough of the notice and holds the words that name the license unbroken.
 from __future__ import annotations
 
 import json
+import re
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,25 +34,61 @@ NOTICES = {
     "licensed under [cc by 4 0]": "cc-by-4.0",
     "licensed under [cc by sa 4 0]": "cc-by-sa-4.0",
     "licensed under [cc by nc 4 0]": "cc-by-nc-4.0",
+    "licensed under [cc by nd 4 0]": "cc-by-nd-4.0",
+    "licensed under [cc by nc sa 4 0]": "cc-by-nc-sa-4.0",
+    "licensed under [cc by nc nd 4 0]": "cc-by-nc-nd-4.0",
+    "this work is licensed under the [gnu lesser general public license version 3]": "lgpl-3.0",
+    "this work is licensed under the [gnu lesser general public license version 2 1]": "lgpl-2.1",
+    "this work is licensed under the [gnu affero general public license version 3]": "agpl-3.0",
+    "under the terms of the [gnu general public license] as published by the free software foundation either [version 2]": "gpl-2.0",
+    "under the terms of the [gnu general public license] as published by the free software foundation either [version 3]": "gpl-3.0",
+    "under the terms of the [gnu lesser general public license] as published by the free software foundation either [version 2 1]": "lgpl-2.1",
+    "under the terms of the [gnu lesser general public license] as published by the free software foundation either [version 3]": "lgpl-3.0",
+    "under the terms of the [gnu affero general public license] as published by the free software foundation either [version 3]": "agpl-3.0",
+    "subject to the terms of the [mozilla public license v 2 0]": "mpl-2.0",
     "redistribution and use in [source and binary forms] with or without modification are permitted": "bsd",
 }
 
 
-def notice_pairs(spark: SparkSession) -> DataFrame:
-    """Every word pair of every known notice, with its place ``at`` and the places ``name`` of the telling pairs."""
+# Whole license texts, one file for each label.
+TEXTS = Path(__file__).parent / "license_texts"
+PASSAGE_WORDS = 12  # shorter paragraphs are headings and the like
+GRAM = 4  # words that vote together for a passage of a whole text; pairs are too common there
+
+# A tag names licenses by identifier, joined by AND, OR or WITH (an exception, not a license).
+IDENTIFIER = "[A-Za-z0-9](?:[A-Za-z0-9.-]*[A-Za-z0-9])?[+]?"
+TAG = rf"(?i:SPDX-License-Identifier):[ \t]*([( ]*{IDENTIFIER}[) ]*(?:(?<=[ )])(?:AND|OR|WITH) [( ]*{IDENTIFIER}[) ]*)*)"
+
+
+def passages() -> dict[str, str]:
+    """Paragraphs of the whole texts that belong to one license only, with its label."""
+    found: dict[str, set[str]] = {}
+    for path in sorted(TEXTS.glob("*.txt")):
+        for paragraph in re.split(r"\n\s*\n", path.read_text(encoding="utf-8")):
+            words = re.findall(WORDS, paragraph.lower())
+            # Headers that name a version are among the notices, with the words that matter.
+            if len(words) >= PASSAGE_WORDS and "either version" not in " ".join(words):
+                found.setdefault(" ".join(words), set()).add(path.stem)
+    return {text: min(labels) for text, labels in found.items() if len(labels) == 1}
+
+
+def notice_grams(spark: SparkSession) -> DataFrame:
+    """Every voting group of words of all templates: ``pair``, its place ``at``, and ``name``, the places that must be found."""
     rows = []
-    for exact, notices in ((True, PHRASES), (False, NOTICES)):
+    for exact, size, notices in ((True, 2, PHRASES), (False, 2, NOTICES), (False, GRAM, passages())):
         for text, label in notices.items():
-            words = text.replace("[", "").replace("]", "").split()
-            before, _, name = text.partition("]")[0].rpartition("[")
-            first = len(before.split())
-            names = list(range(first, first + len(name.split()) - 1))
-            rows += [
-                {"pair": f"{a} {b}", "notice": text, "label": label, "exact": exact, "at": i, "n_pairs": len(words) - 1, "name": names}
-                for i, (a, b) in enumerate(zip(words, words[1:], strict=False))
-            ]
-    kinds = "array<struct<pair: string, notice: string, label: string, exact: boolean, at: int, n_pairs: int, name: array<int>>>"
-    return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), kinds)))
+            names, at = [], 0
+            for i, part in enumerate(re.split(r"[\[\]]", text)):
+                count = len(part.split())
+                names += range(at, at + count - 1) if i % 2 else []
+                at += count
+            words = re.sub(r"[\[\]]", "", text).split()
+            rows.append({"notice": len(rows), "label": label, "exact": exact, "size": size, "words": words, "name": names})
+    kinds = "array<struct<notice: int, label: string, exact: boolean, size: int, words: array<string>, name: array<int>>>"
+    templates = spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), kinds)))
+    n_pairs = F.size("words") - F.col("size") + 1
+    grams = F.transform(F.sequence(F.lit(1), n_pairs), lambda i: F.array_join(F.slice("words", i, F.col("size")), " "))
+    return templates.select("notice", "label", "exact", "name", n_pairs.alias("n_pairs"), F.posexplode(grams).alias("at", "pair"))
 
 
 def scan_licenses(docs: DataFrame, coverage: float = 0.8) -> DataFrame:
@@ -57,22 +96,31 @@ def scan_licenses(docs: DataFrame, coverage: float = 0.8) -> DataFrame:
 
     A notice counts if at least ``coverage`` of its word pairs stand in one span, with the
     words that name the license in a row among them, and of notices that overlap, only those with the best coverage give labels. ``score`` is
-    the best coverage found (1 for an exact phrase, 0 for no license). A null text is an
+    the best coverage found (1 for an exact phrase or a tag, 0 for no license). A null text is an
     empty one. Only A-Z matter for case.
     """
     spark = docs.sparkSession
-    known = stored(notice_pairs(spark).withColumn("hash", F.xxhash64("pair")), "license-pairs")
-    hashes = [r["hash"] for r in known.select("hash").distinct().collect()]  # as many as the notices above have
+    known = stored(notice_grams(spark).withColumn("hash", F.xxhash64("pair")), "license-pairs")
+    hashes = ",".join(f"{r['hash']}L" for r in known.select("hash").distinct().collect())  # as many as the templates have
     words = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(WORDS), F.lit(0))
-    pairs = F.transform(
-        "words", lambda w, i: F.struct(i.alias("start"), F.concat_ws(" ", w, F.get("words", i + 1)).alias("pair"))
+    following = ", ".join(f"get(words, i + {k})" for k in range(1, GRAM))
+    hits = " , ".join(
+        f"filter(transform(words, (w, i) -> struct(i AS start, concat_ws(' ', w, {after}) AS pair)), p -> xxhash64(p.pair) IN ({hashes}))"
+        for after in ("get(words, i + 1)", following)
+    )
+    tags = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(TAG), F.lit(1))
+    listed = F.regexp_replace(F.array_join(tags, " OR "), rf"\bWITH {IDENTIFIER}|\b(?:AND|OR)\b|[()]", " ")
+    tagged = F.transform(
+        F.regexp_extract_all(listed, F.lit(IDENTIFIER), F.lit(0)),
+        lambda t: F.regexp_replace(F.lower(t), r"^((?:[al]?gpl|gfdl)-[0-9.]+)(?:-only|-or-later|[+])$", "$1"),
     )
     scanned = stored(
-        docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", words.alias("words")).select(
+        docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", words.alias("words"), tagged.alias("tagged")).select(
             "row",
             "doc_id",
+            "tagged",
             F.size("words").cast("long").alias("n_words"),
-            F.filter(pairs, lambda p: F.xxhash64(p["pair"]).isin(hashes)).alias("hits"),
+            F.expr(f"array_distinct(concat({hits}))").alias("hits"),
         ),
         "license-hits",
     )
@@ -125,8 +173,8 @@ def scan_licenses(docs: DataFrame, coverage: float = 0.8) -> DataFrame:
         "first_word",
         "last_word",
         F.array_join(F.sort_array(base), ",").alias("base_labels"),
-        F.array_join(F.sort_array(F.array_union(base, more)), ",").alias("labels"),
-        F.when(F.col("n_base") > 0, 1.0).otherwise(F.coalesce("covered", F.lit(0.0))).alias("score"),
+        F.array_join(F.sort_array(F.array_union(F.array_union(base, more), "tagged")), ",").alias("labels"),
+        F.when((F.col("n_base") > 0) | (F.size("tagged") > 0), 1.0).otherwise(F.coalesce("covered", F.lit(0.0))).alias("score"),
     )
 
 

@@ -216,6 +216,21 @@ def test_licenses_are_told_from_their_relatives(spark):
         assert wrong not in found[i].labels.split(",")
 
 
+def test_license_texts_headers_and_tags(spark):
+    texts = {
+        (licenses.TEXTS / "mit.txt").read_text().split("\n\n")[-1]: "mit",
+        "// SPDX-License-Identifier: Apache-2.0\nint main": "apache-2.0",
+        "SPDX-License-Identifier: (MIT OR GPL-2.0-or-later WITH Classpath-exception-2.0). More": "gpl-2.0,mit",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2.0",
+        "Licensed under CC BY-NC-SA 4.0.": "cc-by-nc-sa-4.0",
+        (licenses.TEXTS / "isc.txt").read_text(): "isc",
+        (licenses.TEXTS / "bsd.txt").read_text(): "bsd",
+        (licenses.TEXTS / "gpl-3.0.txt").read_text().split("TERMS AND CONDITIONS")[1]: "gpl,gpl-3.0",
+    }
+    found = by_id(licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [found[i].labels for i in range(len(texts))] == list(texts.values())
+
+
 def test_code_search_is_exact(spark):
     rng = np.random.default_rng(3)
     vectors = [(i, v) for i, v in enumerate(rng.normal(size=(300, 64)).tolist())]
