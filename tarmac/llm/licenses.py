@@ -101,13 +101,12 @@ def scan_licenses(docs: DataFrame, coverage: float = 0.8) -> DataFrame:
     """
     spark = docs.sparkSession
     known = stored(notice_grams(spark).withColumn("hash", F.xxhash64("pair")), "license-pairs")
-    hashes = ",".join(f"{r['hash']}L" for r in known.select("hash").distinct().collect())  # as many as the templates have
+    # As many hashes as the templates have. Longer groups are only built where their first pair is known.
+    lead = F.xxhash64(F.substring_index("pair", " ", 2))
+    leads, hashes = (",".join(f"{r[0]}L" for r in known.select(h).distinct().collect()) for h in (lead, F.col("hash")))
     words = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(WORDS), F.lit(0))
-    following = ", ".join(f"get(words, i + {k})" for k in range(1, GRAM))
-    hits = " , ".join(
-        f"filter(transform(words, (w, i) -> struct(i AS start, concat_ws(' ', w, {after}) AS pair)), p -> xxhash64(p.pair) IN ({hashes}))"
-        for after in ("get(words, i + 1)", following)
-    )
+    pairs = "transform(words, (w, i) -> struct(i AS start, concat_ws(' ', w, get(words, i + 1)) AS pair))"
+    longer = f"transform(led, p -> struct(p.start AS start, array_join(slice(words, p.start + 1, {GRAM}), ' ') AS pair))"
     tags = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(TAG), F.lit(1))
     listed = F.regexp_replace(F.array_join(tags, " OR "), rf"\bWITH {IDENTIFIER}|\b(?:AND|OR)\b|[()]", " ")
     tagged = F.transform(
@@ -115,12 +114,14 @@ def scan_licenses(docs: DataFrame, coverage: float = 0.8) -> DataFrame:
         lambda t: F.regexp_replace(F.lower(t), r"^((?:[al]?gpl|gfdl)-[0-9.]+)(?:-only|-or-later|[+])$", "$1"),
     )
     scanned = stored(
-        docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", words.alias("words"), tagged.alias("tagged")).select(
+        docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", words.alias("words"), tagged.alias("tagged"))
+        .withColumn("led", F.expr(f"filter({pairs}, p -> xxhash64(p.pair) IN ({leads}))"))
+        .select(
             "row",
             "doc_id",
             "tagged",
             F.size("words").cast("long").alias("n_words"),
-            F.expr(f"array_distinct(concat({hits}))").alias("hits"),
+            F.expr(f"filter(array_distinct(concat(led, {longer})), p -> xxhash64(p.pair) IN ({hashes}))").alias("hits"),
         ),
         "license-hits",
     )
