@@ -40,6 +40,14 @@ def without(df: DataFrame, names: list[str]) -> DataFrame:
     return df.select(*[df[f"`{c}`"] for c in df.columns if c.lower() not in gone])
 
 
+def slices(batches: Iterator[pa.RecordBatch], size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Non-empty batches cut to about ``size`` bytes, which bounds the Python objects made of them at a time."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * size // max(1, batch.nbytes))
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 def compute_columns(
     df: DataFrame, source: str, fields: StructType, build: Callable[[], Compute]
 ) -> DataFrame:
@@ -55,9 +63,7 @@ def compute_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = build()
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in slices(batches):
             values = compute(batch.column(batch.schema.get_field_index(source)).to_pylist())
             columns = [batch.column(batch.schema.get_field_index(f.name)) for f in kept]
             columns += [

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 from xxhash import xxh3_64_intdigest
 
-from tarmac.llm.common import compute_columns, stored, table
+from tarmac.llm.common import compute_columns, slices, stored, table
 from tarmac.llm.components import connected_components
 
 
@@ -152,7 +152,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, settings: NearDuplicateSettings
                 last[side] = (doc, hasher(text))
             return last[side][1]
 
-        for batch in batches:
+        for batch in slices(batches):
             keep = []
             for a, b, ta, tb in zip(*(batch.column(i).to_pylist() for i in range(4)), strict=True):
                 x, y = shingles(0, a, ta), shingles(1, b, tb)

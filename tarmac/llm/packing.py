@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import table
+from tarmac.llm.common import slices, stored, table
 from tarmac.llm.tokens import Encoder, tokenizer_path
 
 
@@ -67,7 +67,7 @@ def tokenized_pieces(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(path)
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for doc, text, *position in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 ids = encoder.ids(text or "") + end
@@ -86,12 +86,13 @@ def packed_schema(pieces: DataFrame) -> str:
     return f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in pieces.schema)}, sequence_id long, offset long"
 
 
-def pack(pieces: DataFrame, capacity: int) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, task_sequences: int = 4096) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces of 1 to ``capacity`` tokens.
 
     Pieces are dealt to tasks by a hash and each task packs its share, longest
-    first, so a task that runs again gives the same sequences. A task leaves a few
-    sequences partly filled; their share falls as tasks get more pieces.
+    first, so a task that runs again gives the same sequences. A task leaves about
+    one sequence partly filled, so each gets enough tokens for ``task_sequences`` of
+    them. ``pieces`` is read twice and best a stored table.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +105,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
                 columns = [pa.array([first + s for s, _ in places], pa.int64()), pa.array([o for _, o in places], pa.int64())]
                 yield pa.RecordBatch.from_arrays([*batch.columns, *columns], names=[*batch.schema.names, "sequence_id", "offset"])
 
-    tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tokens = pieces.agg(F.sum("length")).first()[0] or 0
+    tasks = max(1, round(tokens / (capacity * task_sequences)))
     dealt = pieces.repartition(tasks, F.xxhash64("doc_id", "piece"))
     return dealt.sortWithinPartitions(F.desc("length"), "doc_id", "piece").mapInArrow(run, packed_schema(pieces))
 
@@ -153,7 +155,8 @@ def pack_in_order(pieces: DataFrame, capacity: int, window: int = 4096) -> DataF
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in sequences of at most 2048 tokens."""
     docs = table(spark, tables_dir, "documents")
-    return pack(tokenized_pieces(docs, tokenizer_path("word_bpe_49k.json"), 0, 2048), 2048)
+    pieces = tokenized_pieces(docs, tokenizer_path("word_bpe_49k.json"), 0, 2048)
+    return pack(stored(pieces, "packing-pieces"), 2048)
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

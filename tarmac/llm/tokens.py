@@ -20,6 +20,8 @@ SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u
 # token before white space that follows a word.
 SPACED_WORD = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 PLAIN = re.compile(r"( ?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+# Lower-casing such text first changes nothing for a tokenizer that does so itself.
+BEYOND_LATIN = re.compile(r"[^\x00-\u012f]")
 SPLIT_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
@@ -52,8 +54,9 @@ def independent_words(settings: dict) -> str | None:
 class Encoder:
     """Token ids of texts as the ``tokenizers`` library gives them for the file at ``path``.
 
-    No special tokens are added. ``limit`` bounds the words remembered; the words of
-    the last full memory stay at hand, so frequent ones are not encoded again.
+    No special tokens are added. ``limit`` bounds the words remembered, with the marks
+    after them and without; the words of the last full memory stay at hand, so
+    frequent ones are not encoded again.
     """
 
     def __init__(self, path: str, limit: int = 250_000):
@@ -65,13 +68,20 @@ class Encoder:
         self.model, self.letters, self.limit = self.tokenizer.model, byte_letters(), limit
         self.words: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
 
     def library_ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def piece_ids(self, piece: str) -> bytes:
-        mapped = "".join(map(self.letters.__getitem__, piece.encode()))
-        return np.array([t.id for t in self.model.tokenize(mapped)], "<u4").tobytes()
+        ids = self.pieces.get(piece)
+        if ids is None:
+            mapped = piece if piece.isascii() and piece.isalpha() else "".join(map(self.letters.__getitem__, piece.encode()))
+            ids = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(mapped)])
+            if len(self.pieces) >= self.limit:
+                self.pieces.clear()
+            self.pieces[piece] = ids
+        return ids
 
     def word_ids(self, word: str) -> bytes:
         """Letters and the marks after them go straight to the merge rules; other words take the full path."""
@@ -92,7 +102,7 @@ class Encoder:
         """Ids of the text in order, as little-endian 32-bit integers, in one or more parts."""
         if not self.kind or re.search("[\\x1c-\\x1f]", text):
             return [self.library_ids(text)]
-        words = self.cut(text)
+        words = self.cut(text.lower() if self.kind == "lowered" and not BEYOND_LATIN.search(text) else text)
         found = list(map(self.words.get, words))
         if None in found:
             for i, ids in enumerate(found):
