@@ -146,6 +146,43 @@ def quarantine_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def repeat_offenders(flagged: DataFrame) -> DataFrame:
+    """Files and channels whose share of rejected rows grew since the batch before.
+
+    ``flagged`` are rows with ``is_valid``. A channel is compared with its own share
+    in the last earlier batch that holds it, a file with the share of the whole
+    preceding batch. The rows are counted once per batch, channel and file; all
+    comparisons run on those counts.
+    """
+    counts = flagged.groupBy("_ingested_at", "booking_channel", "_source_file").agg(
+        F.count(F.lit(1)).alias("raw_rows"), F.count_if(~F.col("is_valid")).alias("quarantined_rows")
+    )
+    totals = [F.sum("raw_rows").alias("raw_rows"), F.sum("quarantined_rows").alias("quarantined_rows")]
+    share = (F.col("quarantined_rows") / F.col("raw_rows")).alias("quarantined_share")
+
+    def per_source(kind: str, column: str) -> DataFrame:
+        summed = counts.groupBy(F.col(column).alias("source"), "_ingested_at").agg(*totals)
+        return summed.select(F.lit(kind).alias("source_kind"), "source", "_ingested_at", "raw_rows", "quarantined_rows", share)
+
+    own = Window.partitionBy("source").orderBy("_ingested_at")
+    channels = per_source("channel", "booking_channel").withColumn("previous_share", F.lag("quarantined_share").over(own))
+    # One row per batch: finding the preceding one needs a single order over few rows.
+    batches = counts.groupBy("_ingested_at").agg(*totals).select("_ingested_at", share)
+    preceding = F.lag("quarantined_share").over(Window.orderBy("_ingested_at")).alias("previous_share")
+    files = per_source("file", "_source_file").join(batches.select("_ingested_at", preceding), "_ingested_at")
+    grown = channels.unionByName(files).filter(F.col("quarantined_share") > F.col("previous_share"))
+    so_far = Window.partitionBy("source_kind", "source").orderBy("_ingested_at")
+    return grown.select(
+        "source_kind", "source", "_ingested_at", "raw_rows", "quarantined_rows", "quarantined_share", "previous_share",
+        F.row_number().over(so_far).cast("bigint").alias("times_grown"),
+    )
+
+
+def quarantine_repeat_offenders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sources of raw events whose quality fell from one ingest batch to the next."""
+    return repeat_offenders(bookings.rule_failures(raw_events(spark, tables_dir)))
+
+
 # Reference SQL (DuckDB) stating what each job returns; the tests compare with it.
 def _quarantine_sql() -> str:
     return QUARANTINE_EVENTS_SQL
@@ -230,3 +267,32 @@ SELECT q.quarantine_id, q.event_id, q.booking_id, q.failed_rules, q._ingested_at
 FROM ({QUARANTINE_EVENTS_SQL}) q LEFT JOIN clean c ON q.event_id = c.event_id
 """,
 )
+
+QUARANTINE_REPEAT_OFFENDERS_SQL = event_sql.with_chain(
+    event_sql.RULED
+    + """,
+channels AS (
+  SELECT 'channel' AS source_kind, booking_channel AS source, _ingested_at, count(*) AS raw_rows,
+         count(*) FILTER (WHERE NOT is_valid) AS quarantined_rows
+  FROM ruled GROUP BY booking_channel, _ingested_at
+),
+batches AS (
+  SELECT _ingested_at, lag(share) OVER (ORDER BY _ingested_at) AS previous_share
+  FROM (SELECT _ingested_at, count(*) FILTER (WHERE NOT is_valid) / count(*) AS share FROM ruled GROUP BY 1)
+),
+shares AS (
+  SELECT *, quarantined_rows / raw_rows AS quarantined_share,
+         lag(quarantined_rows / raw_rows) OVER (PARTITION BY source ORDER BY _ingested_at) AS previous_share
+  FROM channels
+  UNION ALL
+  SELECT f.*, quarantined_rows / raw_rows, b.previous_share
+  FROM (SELECT 'file', _source_file, _ingested_at, count(*) AS raw_rows,
+               count(*) FILTER (WHERE NOT is_valid) AS quarantined_rows
+        FROM ruled GROUP BY _source_file, _ingested_at) f JOIN batches b USING (_ingested_at)
+)""",
+    """
+SELECT source_kind, source, _ingested_at, raw_rows, quarantined_rows, quarantined_share, previous_share,
+       row_number() OVER (PARTITION BY source_kind, source ORDER BY _ingested_at) AS times_grown
+FROM shares WHERE quarantined_share > previous_share
+""",
+)

@@ -15,6 +15,7 @@ from tarmac.plans import (
     refine,
     reports,
     star_schema,
+    versions,
 )
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows
@@ -46,9 +47,10 @@ JOBS = {
     monitoring: [
         "raw_null_profile", "exact_repeat_records", "hot_bookings_top_k",
         "ingest_volume_by_file", "quarantine_reasons_by_day", "arrival_lag_by_batch",
-        "quarantine_backlog",
+        "quarantine_backlog", "quarantine_repeat_offenders",
     ],
-    landing_jobs: ["typed_json_scan", "malformed_landing_lines", "pending_landing_files"],
+    landing_jobs: ["typed_json_scan", "malformed_landing_lines", "pending_landing_files", "ingest_audit_by_file"],
+    versions: ["publish_booking_history", "booking_curve_by_route", "monthly_revenue_bridge"],
     mart: [
         "refine_events", "publish_star", "upsert_dim_date", "upsert_dim_flight",
         "upsert_fact_booking", "refresh_booking_mart", "incremental_refresh",
