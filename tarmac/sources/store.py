@@ -213,29 +213,52 @@ class BucketedTable:
     """A keyed table spread over hash buckets of its key (``<table>/data/bucket=<b>/``).
 
     An upsert reads and rewrites only the buckets its updates touch, so its cost
-    follows the size of the change, not of the table; Spark's dynamic partition
-    overwrite stages the new bucket files and swaps them in when the write job
-    commits. A job that fails earlier leaves every bucket as it was; a crash during
-    the swap itself can lose a bucket. A key's rows always
-    live in one bucket, hence replacing a bucket replaces whole keys.
-
-    Before its first write the table reads its ``base`` dataset (if any); the
-    first write lays the whole base out into buckets.
+    follows the size of the change, not of the table. A key's rows always live in one
+    bucket, hence replacing a bucket replaces whole keys. Before its first write the
+    table reads its ``base`` dataset (if any); the first write lays the whole base out
+    into buckets.
+
+    There are at least ``buckets`` buckets. Once they hold more than
+    ``rows_per_bucket`` rows on average, the next write splits each one.
+
+    Spark's dynamic partition overwrite replaces buckets one after another, so a crash
+    in between could lose some. Unless ``staged`` is off, new buckets are therefore
+    written beside the table first; if their swap did not finish, the next use of the
+    table repeats it. A write that fails earlier changes nothing.
     """
 
     spark: SparkSession
     path: str
     keys: list[str]
-    buckets: int = 64
+    buckets: int = 8
     base: str | None = None
     schema: T.StructType | None = None
+    rows_per_bucket: int = 2_000_000
+    staged: bool = True
+    # Learned from the stored files once, then kept in step with this writer's changes.
+    _stored_schema: T.StructType | None = field(default=None, repr=False, compare=False)
+    _stored_buckets: int | None = field(default=None, repr=False, compare=False)
+    _restored: bool = field(default=False, repr=False, compare=False)
+    _writes: int = field(default=0, repr=False, compare=False)
 
     @property
     def data(self) -> str:
         return f"{self.path.rstrip('/')}/data"
 
+    @property
+    def stage(self) -> str:
+        return f"{self.path.rstrip('/')}/stage"
+
     def _stored(self) -> DataFrame | None:
-        return _read_parquet(self.spark, self.data, None)
+        if self.staged and not self._restored:
+            self._restored = True
+            written = committed_numbers(self.spark, self.stage)
+            if written and written[-1] not in committed_numbers(self.spark, self.path):
+                self._swap_in(written[-1])
+        stored = _read_parquet(self.spark, self.data, self._stored_schema)
+        if stored is not None:
+            self._stored_schema = stored.schema
+        return stored
 
     def exists(self) -> bool:
         return self._stored() is not None or (
@@ -249,7 +272,36 @@ class BucketedTable:
             return stored.filter(F.col(PLACEHOLDER).isNull()).select(*columns)
         return _read_parquet(self.spark, self.base, self.schema) if self.base else None
 
-    def _write(self, rows: DataFrame, buckets: DataFrame, touched_only: bool) -> None:
+    def bucket_count(self) -> int:
+        """How many buckets the stored table has; each one holds a row at least."""
+        if self._stored_buckets is None:
+            stored = self._stored()
+            self._stored_buckets = stored.select(BUCKET).distinct().count() if stored is not None else 0
+        return self._stored_buckets
+
+    def _buckets_for(self, updates: DataFrame) -> int:
+        """The number of buckets for the next write: the present one, doubled as often as the rows need.
+
+        Rows are counted on the first write and every sixteenth after it.
+        """
+        count = self.bucket_count() or self.buckets
+        if self._writes % 16 == 0:
+            current = self.read()
+            rows = updates.count() + (current.count() if current is not None else 0)
+            while rows > count * self.rows_per_bucket:
+                count *= 2
+        self._writes += 1
+        return count
+
+    def _overwrite(self, rows: DataFrame, path: str) -> None:
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+
+    def _swap_in(self, number: int, schema: T.StructType | None = None) -> None:
+        """Replace the buckets that staged write ``number`` holds, and record that it is done."""
+        self._overwrite(_read_parquet(self.spark, f"{self.stage}/data/{number}", schema), self.data)
+        mark_committed(self.spark, self.path, number)
+
+    def _write(self, rows: DataFrame, buckets: DataFrame, count: int) -> None:
         real = rows.withColumn(PLACEHOLDER, F.lit(None).cast("boolean"))
         empty = buckets.select(
             *[
@@ -260,11 +312,15 @@ class BucketedTable:
             F.lit(True).alias(PLACEHOLDER),
         )
         # One writer task per bucket keeps each rewritten bucket in one file.
-        laid_out = real.unionByName(empty).repartition(self.buckets, F.col(BUCKET))
-        writer = laid_out.write.mode("overwrite").partitionBy(BUCKET)
-        if touched_only:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.data)
+        laid_out = real.unionByName(empty).repartition(count, F.col(BUCKET))
+        if self.staged:
+            number = max(committed_numbers(self.spark, self.stage), default=0) + 1
+            self._overwrite(laid_out, f"{self.stage}/data/{number}")
+            mark_committed(self.spark, self.stage, number)
+            self._swap_in(number, laid_out.schema)
+        else:
+            self._overwrite(laid_out, self.data)
+        self._stored_buckets = count
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Remove every stored row whose key is in ``keys``, then add ``rows``.
@@ -272,32 +328,31 @@ class BucketedTable:
         ``rows`` must only hold keys listed in ``keys``. With ``rows`` equal to
         the updates and ``keys`` their keys this is an upsert; a key listed
         without rows is deleted. Only the buckets of ``keys`` are read (dynamic
-        partition pruning) and rewritten.
+        partition pruning) and rewritten, unless the table outgrew its buckets.
         """
-        keys = keys.select(*self.keys).withColumn(BUCKET, key_bucket(self.keys, self.buckets))
-        rows = rows.withColumn(BUCKET, key_bucket(self.keys, self.buckets))
         stored = self._stored()
-        if stored is None:
-            base = self.read()
-            current = base.withColumn(BUCKET, key_bucket(self.keys, self.buckets)) if base is not None else None
-            buckets = self.spark.range(self.buckets).select(F.col("id").cast("int").alias(BUCKET))
-            touched_only = False
+        current = self.read()
+        count = self._buckets_for(rows)
+        keys = keys.select(*self.keys).withColumn(BUCKET, key_bucket(self.keys, count))
+        rows = rows.withColumn(BUCKET, key_bucket(self.keys, count))
+        if stored is None or count != self.bucket_count():
+            current = current.withColumn(BUCKET, key_bucket(self.keys, count)) if current is not None else None
+            buckets = self.spark.range(count).select(F.col("id").cast("int").alias(BUCKET))
         else:
-            # At most ``buckets`` small integers: safe to broadcast, and joining the
+            # At most ``count`` small integers: safe to broadcast, and joining the
             # partitioned table on them lets Spark prune the unread buckets.
-            buckets = F.broadcast(keys.select(BUCKET).distinct())
+            buckets = keys.select(BUCKET).distinct()
             current = (
                 stored.filter(F.col(PLACEHOLDER).isNull())
-                .join(buckets, BUCKET, "left_semi")
+                .join(F.broadcast(buckets), BUCKET, "left_semi")
                 .drop(PLACEHOLDER)
             )
-            touched_only = True
         if current is None:
             merged = rows
         else:
             kept = current.join(keys.drop(BUCKET), on=self.keys, how="left_anti").select(*current.columns)
             merged = kept.unionByName(rows.select(*current.columns))
-        self._write(merged, buckets, touched_only)
+        self._write(merged, buckets, count)
 
     def upsert(self, updates: DataFrame) -> None:
         """Replace stored rows whose key occurs in ``updates`` and add new keys."""
