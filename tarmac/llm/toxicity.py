@@ -58,16 +58,19 @@ def document_features(text: str, hashes: WordHashes, bits: int) -> tuple[np.ndar
     return np.append(buckets.astype(np.int64), length), np.append(1 + np.log(counts), 1.0)
 
 
-def telling(rows: list[tuple], labels: list[int], size: int, screen: float) -> np.ndarray:
-    """Which features' document frequencies differ between the two classes beyond chance."""
-    counts = np.zeros((2, size))
-    for (i, _), y in zip(rows, labels, strict=True):
-        counts[y, i] += 1
-    totals = np.bincount(np.array(labels, np.int64), minlength=2)[:, None] + 1.0
-    shares = counts / totals
-    pooled = (counts.sum(0) + 1) / totals.sum()
+def telling(counts: np.ndarray, totals: np.ndarray, screen: float) -> np.ndarray:
+    """Which features' document frequencies differ between the two classes beyond chance.
+
+    ``counts`` holds, per class, how many of its ``totals`` documents have each feature.
+    """
+    found = np.zeros(counts.shape[1], bool)
+    seen = np.flatnonzero(counts.any(axis=0))
+    totals = totals[:, None] + 1.0
+    shares = counts[:, seen] / totals
+    pooled = (counts[:, seen].sum(0) + 1) / totals.sum()
     error = np.sqrt(pooled * (1 - np.minimum(pooled, 0.999)) * (1 / totals).sum())
-    return np.abs(shares[1] - shares[0]) > screen * error
+    found[seen] = np.abs(shares[1] - shares[0]) > screen * error
+    return found
 
 
 def fit_ftrl(texts: list[str], labels: list[int], settings: FtrlSettings) -> SparseWeights:
@@ -78,10 +81,17 @@ def fit_ftrl(texts: list[str], labels: list[int], settings: FtrlSettings) -> Spa
     size = (1 << settings.bits) + 32
     z, n = np.zeros(size), np.zeros(size)
     hashes = WordHashes()
-    rows = [document_features(t, hashes, settings.bits) for t in texts]
-    kept = telling(rows, labels, size, settings.screen)
+    counts = np.zeros((2, size), np.int32)
+    for text, y in zip(texts, labels, strict=True):
+        counts[y, document_features(text, hashes, settings.bits)[0]] += 1
+    kept = telling(counts, np.bincount(np.array(labels, np.int64), minlength=2), settings.screen)
     kept[1 << settings.bits :] = True
-    rows = [(i[kept[i]], x[kept[i]]) for i, x in rows]
+    del counts
+    # Few features remain, so texts are read again rather than keeping all of them.
+    rows = []
+    for text in texts:
+        i, x = document_features(text, hashes, settings.bits)
+        rows.append((i[kept[i]], x[kept[i]]))
     positives = sum(labels)
     bias = float(np.log((positives + 0.5) / (len(labels) - positives + 1.5)))
     s = settings
