@@ -104,20 +104,19 @@ class NearestSoFar:
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=["code", "id", "distance"])
 
 
-def nearest_codes(queries: DataFrame, codes: DataFrame, k: int, index_rows: int = 1024, query_rows: int = 8192) -> DataFrame:
+def nearest_codes(queries: DataFrame, codes: DataFrame, k: int, index_rows: int = 1024, query_rows: int = 8192, parts: int = 16) -> DataFrame:
     """The ``k`` nearest other rows of ``codes`` for each row of ``queries``, both ``vec_id, code``.
 
     Returns ``vec_id, rank, neighbour_id, distance``; equal distances rank by id. A query
     without other rows to find has none. Codes are searched once per distinct value:
     an index entry holds the ``k + 1`` smallest ids of its code, which is all an answer
     can use. Every block of queries meets each of the index's parts in one task, chunk
-    by chunk, so a query brings back ``k + 1`` hits per part however long the parts are.
-    There are as many parts as the session has shuffle partitions.
+    by chunk, so a query brings back ``k + 1`` hits from each of the ``parts`` however
+    large the index is. More queries mean more tasks, more codes longer ones.
     """
     ranked = codes.withColumn("_n", F.row_number().over(Window.partitionBy("code").orderBy("vec_id"))).filter(F.col("_n") <= k + 1)
     index = stored(ranked.groupBy("code").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")), "code-index")
     asked = stored(queries.select("code").distinct(), "code-queries")
-    parts = int(codes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     query_blocks = -(-max(1, asked.count()) // query_rows)
     place = F.xxhash64("code")
 
