@@ -40,6 +40,14 @@ def without(df: DataFrame, names: list[str]) -> DataFrame:
     return df.select(*[df[f"`{c}`"] for c in df.columns if c.lower() not in gone])
 
 
+def keeping_columns(df: DataFrame, computed: list[str], change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``change(df)`` with the columns of ``df`` alone, whose own ones named like ``computed`` stay as they were."""
+    names = {n.lower() for n in computed}
+    aside = {c: f"_own_{i}" if c.lower() in names else c for i, c in enumerate(df.columns)}
+    changed = change(df.select(*[df[f"`{c}`"].alias(a) for c, a in aside.items()]))
+    return changed.select(*[changed[f"`{a}`"].alias(c) for c, a in aside.items()])
+
+
 def slices(batches: Iterator[pa.RecordBatch], size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Non-empty batches cut to about ``size`` bytes, which bounds the Python objects made of them at a time."""
     for batch in batches:

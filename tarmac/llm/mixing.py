@@ -131,9 +131,10 @@ def in_training_order(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     copies = plan.withColumn("_pass", F.explode(F.sequence(F.lit(0), (F.col("repeats") - 1).cast("int"))))
     asked = (F.col("_pass") * F.col("source_size") + F.col("_start")) / F.col("target")
     placed = copies.select("_doc", moment_of(asked, F.col("slope")).alias("_position"))
+    order = placed["_position"], placed["_doc"]
     return (
-        docs.join(placed, docs.doc_id == F.col("_doc"))
-        .repartitionByRange("_position", "_doc")
-        .sortWithinPartitions("_position", "_doc")
-        .select(*[docs[c] for c in docs.columns], F.col("_position").alias("position"))
+        docs.join(placed, docs.doc_id == placed["_doc"])
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .select(*[docs[f"`{c}`"] for c in docs.columns], placed["_position"].alias("position"))
     )

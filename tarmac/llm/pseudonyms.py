@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from tarmac.llm.common import compute_columns, table
+from tarmac.llm.common import compute_columns, keeping_columns, table
 
 ROUNDS = 10
 DIGITS = "0123456789"
@@ -290,7 +290,7 @@ def pseudonymized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def with_pseudonyms(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents with personal data replaced; ``n_chars`` follows the new text."""
-    done = pseudonymize(docs, session_key(spark))
+    done = keeping_columns(docs, ["n_replaced", "kinds"], lambda d: pseudonymize(d, session_key(spark)))
     if "n_chars" in docs.columns:
         done = done.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return done.select(*docs.columns)
+    return done

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tarmac.llm.common import compute_columns, table
+from tarmac.llm.common import compute_columns, keeping_columns, table
 from tarmac.llm.features import WORD, WordHashes, gram_buckets, sigmoid
 from tarmac.llm.training import fit_in_one_task, fold, labelled_sample
 
@@ -158,5 +158,4 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     """Keep the documents whose toxicity score is under one half, with their columns."""
     labels = table(spark, tables_dir, "labels")
     model = fit_toxicity(docs, labels.filter(fold(F.col("doc_id"), 5) != 0))
-    scored = score_toxicity(docs, model)
-    return scored.filter("score < 0.5").select(*docs.columns)
+    return keeping_columns(docs, ["score"], lambda d: score_toxicity(d, model).filter("score < 0.5"))
