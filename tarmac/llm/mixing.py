@@ -122,9 +122,16 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def in_training_order(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents the mix takes, each as often as it is taken, by training ``position`` (0 to 1)."""
+    """The documents the mix takes, each as often as it is taken, by training ``position`` (0 to 1).
+
+    Rows equal in id, source and text are placed together, so each is taken equally often.
+    Documents without an id are mixed like all others.
+    """
     docs = without(docs, ["position"])
-    sizes = stored(sized(docs), "mixing-sizes")
+    # The plan knows documents by a digest, which gives every row exactly one entry in it.
+    digest = F.xxhash64(F.struct("doc_id", "source", "text"))
+    each = sized(docs.select(digest.alias("doc_id"), "source", "text"))
+    sizes = stored(each.groupBy("doc_id").agg(F.min("source").alias("source"), F.sum("size").alias("size")), "mixing-sizes")
     plan = mix(sizes, weight_plan(sizes)).filter("repeats > 0").select(
         F.col("doc_id").alias("_doc"), "_start", "repeats", "source_size", "target", "slope"
     )
@@ -133,7 +140,7 @@ def in_training_order(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     placed = copies.select("_doc", moment_of(asked, F.col("slope")).alias("_position"))
     order = placed["_position"], placed["_doc"]
     return (
-        docs.join(placed, docs.doc_id == placed["_doc"])
+        docs.join(placed, digest == placed["_doc"])
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .select(*[docs[f"`{c}`"] for c in docs.columns], placed["_position"].alias("position"))

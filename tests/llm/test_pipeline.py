@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import corpus_pipeline
 from tarmac.llm.common import stored
+from tarmac.llm.mixing import in_training_order
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, kinds int, n_replaced string, _doc string"
 
@@ -47,3 +49,13 @@ def test_stages_keep_clean_documents_and_their_columns(spark, tmp_path):
 def test_empty_tables(spark, tmp_path):
     made_up_tables(spark, tmp_path, 0)
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_mixing_repeats_equal_rows_alike(spark):
+    rows = [(1, "a", "one two three"), (1, "a", "one two three"), (None, "a", "four five six"), (2, None, "seven eight nine"), (3, "a", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    taken = Counter((r.doc_id, r.text) for r in in_training_order(spark, docs, "").collect())
+    # Of twelve words, weights 1 and 2 ask for 4 of source "a", which has 9, and 8 of the other, which has 3.
+    assert (taken[1, "one two three"], taken[None, "four five six"]) in {(2, 0), (0, 1)}
+    assert taken[2, "seven eight nine"] == 3
+    assert (3, None) not in taken
