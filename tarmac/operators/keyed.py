@@ -20,23 +20,29 @@ class MergeKeyError(ValueError):
     """Raised before any write when an upsert's key is missing, NULL or repeated."""
 
 
-def _top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], pick) -> DataFrame:
+def _top_per_key(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], pick, count_as: str | None = None
+) -> DataFrame:
     keys = list(keys)
     order = [c for c in order if c not in keys]
     rest = [c for c in df.columns if c not in keys and c not in order]
     ranked = F.struct(*[F.col(c) for c in order + rest])
-    picked = df.groupBy(*keys).agg(pick(ranked).alias(_TOP))
-    return picked.select(*[F.col(k) for k in keys], f"{_TOP}.*").select(*df.columns)
+    counted = [count_as] if count_as else []
+    picked = df.groupBy(*keys).agg(pick(ranked).alias(_TOP), *[F.count(F.lit(1)).alias(c) for c in counted])
+    return picked.select(*keys, f"{_TOP}.*", *counted).select(*df.columns, *counted)
 
 
-def greatest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def greatest_per_key(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None
+) -> DataFrame:
     """One row per distinct key: the greatest by ``order``, compared left to right.
 
     NULL ranks lowest in every position. Columns not named in ``order`` break any
     remaining tie in schema order, so the winner never depends on partitioning.
-    NULL keys group together like any other key value.
+    NULL keys group together like any other key value. ``count_as`` adds a column
+    with the number of rows each key had.
     """
-    return _top_per_key(df, keys, order, F.max)
+    return _top_per_key(df, keys, order, F.max, count_as)
 
 
 def least_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

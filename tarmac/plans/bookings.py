@@ -165,24 +165,28 @@ def with_quarantine_id(invalid: DataFrame) -> DataFrame:
     return cleaning.with_fingerprint(invalid, FINGERPRINT_COLUMNS, "quarantine_id")
 
 
-def quarantine_events(raw: DataFrame) -> DataFrame:
+def quarantine_events(raw: DataFrame, count_as: str | None = None) -> DataFrame:
     """Rejected rows with reasons, one per fingerprint, the latest arrival kept.
 
     Equal bad records in one file collapse; in different files they stay apart,
-    because the file path is part of the fingerprint.
+    because the file path is part of the fingerprint. ``count_as`` adds a column with
+    the number of raw rows behind each one.
     """
     tagged = with_quarantine_id(invalid_events(raw))
-    return keyed.greatest_per_key(tagged, ["quarantine_id"], ["_ingested_at"])
+    return keyed.greatest_per_key(tagged, ["quarantine_id"], ["_ingested_at"], count_as)
 
 
-def dedupe_deliveries(valid: DataFrame) -> DataFrame:
+def dedupe_deliveries(valid: DataFrame, count_as: str | None = None) -> DataFrame:
     """One row per event_id among valid rows: the last arrival wins."""
-    return keyed.greatest_per_key(valid, ["event_id"], DELIVERY_ORDER)
+    return keyed.greatest_per_key(valid, ["event_id"], DELIVERY_ORDER, count_as)
 
 
-def clean_events(raw: DataFrame) -> DataFrame:
-    """The clean event table: valid rows deduplicated by event_id."""
-    return dedupe_deliveries(valid_events(raw))
+def clean_events(raw: DataFrame, count_as: str | None = None) -> DataFrame:
+    """The clean event table: valid rows deduplicated by event_id.
+
+    ``count_as`` adds a column with the number of deliveries of each event.
+    """
+    return dedupe_deliveries(valid_events(raw), count_as)
 
 
 def booking_status(event_type: str = "event_type") -> F.Column:

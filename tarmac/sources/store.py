@@ -272,6 +272,28 @@ class BucketedTable:
             return stored.filter(F.col(PLACEHOLDER).isNull()).select(*columns)
         return _read_parquet(self.spark, self.base, self.schema) if self.base else None
 
+    def read_keys(self, keys: DataFrame) -> DataFrame | None:
+        """Rows whose key occurs in ``keys``; buckets without such keys are not read."""
+        keys = keys.select(*self.keys).distinct()
+        stored = self._stored()
+        if stored is None:
+            rows = self.read()
+            return rows.join(keys, self.keys, "left_semi").select(*rows.columns) if rows is not None else None
+        rows = self._in_buckets(stored, self._buckets_of(keys, self.bucket_count())).drop(BUCKET)
+        return rows.join(keys, self.keys, "left_semi").select(*rows.columns)
+
+    def _buckets_of(self, keys: DataFrame, count: int) -> DataFrame:
+        """The buckets of ``keys``: at most ``count`` small integers.
+
+        Spark prunes partitions at run time only by a join side that has a filter, so
+        this one has a filter that every bucket passes.
+        """
+        return keys.select(key_bucket(self.keys, count).alias(BUCKET)).filter(F.col(BUCKET) >= 0).distinct()
+
+    def _in_buckets(self, stored: DataFrame, buckets: DataFrame) -> DataFrame:
+        real = stored.filter(F.col(PLACEHOLDER).isNull()).drop(PLACEHOLDER)
+        return real.join(F.broadcast(buckets), BUCKET, "left_semi")
+
     def bucket_count(self) -> int:
         """How many buckets the stored table has; each one holds a row at least."""
         if self._stored_buckets is None:
@@ -311,8 +333,9 @@ class BucketedTable:
             ],
             F.lit(True).alias(PLACEHOLDER),
         )
-        # One writer task per bucket keeps each rewritten bucket in one file.
-        laid_out = real.unionByName(empty).repartition(count, F.col(BUCKET))
+        # One writer task per bucket keeps a bucket in one file, unless a key with very many
+        # rows makes it large: then several tasks share it.
+        laid_out = real.unionByName(empty).hint("rebalance", F.col(BUCKET))
         if self.staged:
             number = max(committed_numbers(self.spark, self.stage), default=0) + 1
             self._overwrite(laid_out, f"{self.stage}/data/{number}")
@@ -339,14 +362,8 @@ class BucketedTable:
             current = current.withColumn(BUCKET, key_bucket(self.keys, count)) if current is not None else None
             buckets = self.spark.range(count).select(F.col("id").cast("int").alias(BUCKET))
         else:
-            # At most ``count`` small integers: safe to broadcast, and joining the
-            # partitioned table on them lets Spark prune the unread buckets.
-            buckets = keys.select(BUCKET).distinct()
-            current = (
-                stored.filter(F.col(PLACEHOLDER).isNull())
-                .join(F.broadcast(buckets), BUCKET, "left_semi")
-                .drop(PLACEHOLDER)
-            )
+            buckets = self._buckets_of(keys, count)
+            current = self._in_buckets(stored, buckets)
         if current is None:
             merged = rows
         else:

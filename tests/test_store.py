@@ -60,3 +60,22 @@ def test_growing_table_splits_its_buckets(spark, tmp_path, staged):
     later = BucketedTable(spark, path, ["id"], buckets=2, staged=staged)
     assert later.bucket_count() == 8
     assert content(later) == {i: "c" if i in (10, 11) else "a" if i < 60 else "b" for i in range(300)}
+
+
+def test_reading_keys_opens_only_their_buckets(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path / "t"), ["id"], buckets=8)
+    assert table.read_keys(rows(spark, 0, 1, "")) is None
+    table.upsert(rows(spark, 0, 200, "a"))
+    found = table.read_keys(spark.createDataFrame([(7,), (7,), (900,), (None,)], "id long").persist())
+    assert [tuple(r) for r in found.collect()] == [(7, "a")]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "dynamicpruning" in plan.lower()
+
+
+def test_key_with_most_rows_keeps_them_all(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path / "t"), ["id"], buckets=4)
+    many = spark.range(5000).select(F.when(F.col("id") < 4000, 1).otherwise(F.col("id")).alias("id"), F.col("id").alias("value"))
+    table.replace_keys(many, many)
+    table.replace_keys(many.filter("id = 1"), many.filter("id = 1 and value < 3000"))
+    assert table.read().count() == 4000
+    assert table.read_keys(many.filter("id = 1")).count() == 3000
