@@ -48,9 +48,13 @@ def raw_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def exact_repeat_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw records stored more than once with equal values in all 15 columns."""
+    """Raw records stored more than once with equal values in all 15 columns.
+
+    Most records are unlike any other, so counting them before they are dealt out would
+    only fill a task's memory with all it reads.
+    """
     raw = raw_events(spark, tables_dir)
-    groups = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("occurrences"))
+    groups = raw.repartition(*raw.columns).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("occurrences"))
     return groups.filter(F.col("occurrences") > 1)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from tarmac.plans import bookings
+from tarmac.plans import bookings, monitoring
 from tarmac.plans.landing_jobs import ingest_audit
 from tarmac.plans.monitoring import repeat_offenders
 from tarmac.sources.landing import decode_json_lines
@@ -60,3 +60,10 @@ def test_white_space_after_an_object_is_allowed(spark):
     lines = spark.createDataFrame([(record(1) + end,) for end in ("", " ", "\t", "\r", " \r\n\t")] + [(record(2) + " x",)], "line string")
     decoded = decode_json_lines(lines, bookings.EVENT_SCHEMA)
     assert sorted(str(r.event_id) for r in decoded.collect()) == ["None"] + ["e1"] * 5
+
+
+def test_repeats_are_counted_after_records_are_dealt_out(spark, sf001, capsys):
+    monitoring.exact_repeat_records(spark, sf001).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1
+    assert plan.rfind("Aggregate") < plan.find("Exchange")
