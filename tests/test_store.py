@@ -47,6 +47,28 @@ def test_write_that_fails_before_its_swap_changes_nothing(spark, tmp_path):
     assert content(BucketedTable(spark, str(tmp_path / "t"), ["id"], buckets=4)) == {i: "old" for i in range(20)}
 
 
+def test_first_write_is_made_once_and_counts_only_when_finished(spark, tmp_path):
+    path, base = str(tmp_path / "t"), str(tmp_path / "base")
+    rows(spark, 0, 10, "base").write.parquet(base)
+    table = BucketedTable(spark, path, ["id"], buckets=8, base=base)
+    write = table._overwrite
+
+    def crash_midway(written, target):
+        # What a stop between the placing of two buckets leaves.
+        write(written.filter("bucket > 4"), target)
+        raise OSError("stopped")
+
+    table._overwrite = crash_midway
+    with pytest.raises(OSError, match="stopped"):
+        table.upsert(rows(spark, 5, 50, "lost"))
+    again = BucketedTable(spark, path, ["id"], buckets=2, base=base)
+    assert content(again) == {i: "base" for i in range(10)}
+    again.upsert(rows(spark, 5, 20, "new"))
+    expected = {i: "base" if i < 5 else "new" for i in range(20)}
+    assert content(again) == content(BucketedTable(spark, path, ["id"], base=base)) == expected
+    assert not (tmp_path / "t" / "stage" / "data").exists()
+
+
 @pytest.mark.parametrize("staged", [True, False])
 def test_growing_table_splits_its_buckets(spark, tmp_path, staged):
     path = str(tmp_path / "t")
