@@ -185,8 +185,13 @@ def late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``_count_newer`` for how a hot block is split); the counts are summed over the
     levels. Rows grow as n log(number of clocks), never as pairs.
     """
+    # Deliveries compete by these columns first; what follows them only decides between
+    # rows that agree in all that is read here.
+    valid = bookings.valid_events(raw_events(spark, tables_dir)).select(
+        "event_id", "event_type", "event_timestamp", "booking_id", "_source_file", "_ingested_at"
+    )
     clean = materialize(
-        clean_events(spark, tables_dir).select("event_id", "booking_id", "event_timestamp", "_ingested_at")
+        bookings.dedupe_deliveries(valid).select("event_id", "booking_id", "event_timestamp", "_ingested_at")
     )
     # Arrival clocks are ingest batch times: one per batch, few next to events,
     # so ranking them in a single window partition is cheap.
@@ -265,18 +270,51 @@ def late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 WINDOW_ROWS = 1_000_000
 
 
+BLOCK = ["booking_id", "level", "block"]
+
+
 def _count_newer(rows: DataFrame) -> DataFrame:
     """For each query row, the data rows of its block with a newer business time.
 
-    The count is a running window over the block in business-time order. A block of
-    a hot booking can hold half of its events, so blocks above ``WINDOW_ROWS`` data
+    Every event has one data row on the lowest level, so these tell which bookings may have
+    a block above ``WINDOW_ROWS`` data rows. They are few if any, and only they are cut into
+    ranges; the rows of all others move once, to the window of their block.
+    """
+    events = rows.filter("is_data = 1 AND level = 0").groupBy("booking_id").agg(F.count(F.lit(1)).alias("n"))
+    large = materialize(events.filter(F.col("n") > WINDOW_ROWS).select("booking_id"))
+    if large.isEmpty():
+        return _count_newer_in_blocks(rows)
+    few = F.broadcast(large)
+    return _count_newer_in_blocks(rows.join(few, "booking_id", "left_anti")).unionByName(
+        _count_newer_in_ranges(rows.join(few, "booking_id", "left_semi"))
+    )
+
+
+def _count_newer_in_blocks(rows: DataFrame) -> DataFrame:
+    """The count as a running window over each block in business-time order.
+
+    A query sorts before the data at equal times, so only strictly newer events count.
+    """
+    newer = (
+        Window.partitionBy(*BLOCK)
+        .orderBy(F.col("event_timestamp").desc(), F.col("is_data").asc())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    arrival = F.when(F.col("is_data") == 1, F.col("_ingested_at"))
+    counted = rows.withColumns({"newer": F.sum("is_data").over(newer), "first_newer_arrival": F.min(arrival).over(newer)})
+    return counted.filter("is_data = 0").select("event_id", "newer", "first_newer_arrival")
+
+
+def _count_newer_in_ranges(rows: DataFrame) -> DataFrame:
+    """The same count for bookings with so many events that a block may be too large for one task.
+
+    A block of a hot booking can hold half of its events, so blocks above ``WINDOW_ROWS`` data
     rows are cut into business-time ranges at approximate quantiles, as many as the
     largest block needs to keep its ranges at that size. Data rows in newer ranges
     are counted from per-range totals, rows in the query's own range from a running
-    window over that range alone. Equal times always share a range, and the query
-    sorts before the data at equal times, so only strictly newer events count.
+    window over that range alone. Equal times always share a range.
     """
-    block = ["booking_id", "level", "block"]
+    block = BLOCK
     micros = F.unix_micros("event_timestamp")
     data = rows.filter(F.col("is_data") == 1)
     sizes = data.groupBy(*block).agg(F.count(F.lit(1)).alias("n"))

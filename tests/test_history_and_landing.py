@@ -64,6 +64,18 @@ def test_late_events_match_brute_force(spark, tmp_path):
     assert got
 
 
+def test_rows_of_ordinary_bookings_are_shuffled_once_for_counting(spark):
+    from tarmac.plans import history
+
+    columns = "booking_id string, level int, block int, event_timestamp timestamp, _ingested_at timestamp, event_id string, is_data int"
+    late, newer = ts("2026-01-01T00:00:00"), ts("2026-01-02T00:00:00")
+    rows = [("B1", 0, 0, newer, late, None, 1), ("B1", 0, 0, late, newer, "e1", 0), ("B1", 0, 1, late, newer, None, 1)]
+    counted = history._count_newer(spark.createDataFrame(rows, columns))
+    assert [(r.event_id, r.newer) for r in counted.collect()] == [("e1", 1)]
+    plan = counted._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Window [") == 1 and "Join" not in plan
+
+
 def _lines(spark, tmp_path, texts):
     rows = [("/landing/f.json", i, ts("2026-12-01T00:00:00"), t) for i, t in enumerate(texts, 1)]
     folder = tmp_path / "landing"
