@@ -25,7 +25,7 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 @contextmanager
-def small_batches(spark: SparkSession, size: int = 8 << 20) -> Iterator[None]:
+def small_batches(spark: SparkSession, size: int = 2 << 20) -> Iterator[None]:
     """Let Spark hand Python about ``size`` bytes at a time.
 
     It otherwise counts rows, and buffers outside its heap as much as ten thousand of them need.
@@ -66,23 +66,29 @@ def keeping_columns(df: DataFrame, computed: list[str], change: Callable[[DataFr
 
 
 def slices(batches: Iterator[pa.RecordBatch], size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Non-empty batches cut to about ``size`` bytes, which bounds the Python objects made of them at a time."""
+    """Non-empty batches cut to about ``size`` bytes, which bounds the Python objects made of them at a time.
+
+    What Arrow keeps of the batches before goes back to the system, as all Python processes of an executor
+    share its memory.
+    """
     for batch in batches:
+        pa.default_memory_pool().release_unused()
         rows = max(1, batch.num_rows * size // max(1, batch.nbytes))
         for first in range(0, batch.num_rows, rows):
             yield batch.slice(first, rows)
 
 
 def compute_columns(
-    df: DataFrame, source: str, fields: StructType, build: Callable[[], Compute]
+    df: DataFrame, source: str, fields: StructType, build: Callable[[], Compute], keep_source: bool = True
 ) -> DataFrame:
     """Add ``fields``, computed batch by batch from column ``source``.
 
     ``build`` runs once per task and returns a function from a list of values to
-    one list per field. No row moves between tasks.
+    one list per field. No row moves between tasks. Without ``keep_source`` that column
+    is left out of the result, so that long texts need not travel back from Python.
     """
     computed = {f.name.lower() for f in fields}
-    kept = [f for f in df.schema if f.name.lower() not in computed]
+    kept = [f for f in df.schema if f.name.lower() not in computed and (keep_source or f.name != source)]
     schema = StructType([*kept, *fields])
     arrow = to_arrow_schema(schema)
 

@@ -46,7 +46,7 @@ class ShingleHasher:
     fewer words than a shingle is one shingle; a text without words has none.
     """
 
-    def __init__(self, words: int, limit: int = 300_000):
+    def __init__(self, words: int, limit: int = 100_000):
         self.words, self.limit, self.known = words, limit, {}
         self.factors = np.array([pow(0x9E3779B97F4A7C15, i + 1, 1 << 64) | 1 for i in range(words)], np.uint64)
 
@@ -119,7 +119,7 @@ def signatures(docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
 
         return lambda texts: [list(x) for x in zip(*map(one, texts), strict=True)]
 
-    return compute_columns(docs.select("doc_id", "text"), "text", fields, build).drop("text")
+    return compute_columns(docs.select("doc_id", "text"), "text", fields, build, keep_source=False)
 
 
 def similar_by_signature(pairs: DataFrame, signed: DataFrame, floor: float) -> DataFrame:
@@ -192,7 +192,7 @@ def exploded_shingles(docs: DataFrame, settings: NearDuplicateSettings) -> DataF
         return lambda texts: [[np.unique(hasher(t) >> np.uint64(32)).astype(np.uint32).view(np.int32) for t in texts]]
 
     fields = StructType([StructField("shingles", ArrayType(IntegerType()))])
-    each = compute_columns(docs.select("doc_id", "text"), "text", fields, build)
+    each = compute_columns(docs.select("doc_id", "text"), "text", fields, build, keep_source=False)
     return each.select("doc_id", F.explode("shingles").alias("shingle"))
 
 
